@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import tables as T
-from agora.operators import graph, stats
+from agora.operators import approx, graph, quality, stats, tags, text
+from agora.operators import badges as badge_ops
+from agora.operators import posts as post_ops
+from agora.operators import users as user_ops
 from agora.plans import report
 
 
@@ -91,3 +94,118 @@ def reciprocal_comment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_graph_edges_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.comment_edges_by_year(T.comments(spark, tables_dir), T.posts(spark, tables_dir))
+
+
+
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dangling_references(T.posts(spark, tables_dir), T.comments(spark, tables_dir),
+                                       T.users(spark, tables_dir), T.badges(spark, tables_dir))
+
+
+def duplicate_comment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_comment_rows(T.comments(spark, tables_dir))
+
+
+def duplicate_question_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_question_titles(T.posts(spark, tables_dir))
+
+
+def display_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.display_name_collisions(T.users(spark, tables_dir))
+
+
+def comments_before_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.comments_before_post(T.posts(spark, tables_dir), T.comments(spark, tables_dir))
+
+
+def comment_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.comment_count_mismatch(T.posts(spark, tables_dir), T.comments(spark, tables_dir))
+
+
+def first_comment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.first_comment_delay(T.posts(spark, tables_dir), T.comments(spark, tables_dir))
+
+
+def tag_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_post_counts(T.posts(spark, tables_dir))
+
+
+def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_cooccurrence(T.posts(spark, tables_dir))
+
+
+def top_tags_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.top_tags_per_year(T.posts(spark, tables_dir))
+
+
+def unanswered_questions_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.unanswered_questions_per_tag(T.posts(spark, tables_dir))
+
+
+def question_close_rate_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.question_close_rate_per_tag(T.posts(spark, tables_dir))
+
+
+def approx_distinct_tags_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.approx_distinct_tags_per_year(T.posts(spark, tables_dir))
+
+
+def posts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_ops.posts_per_month(T.posts(spark, tables_dir))
+
+
+def post_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_ops.post_score_quantiles(T.posts(spark, tables_dir))
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_ops.user_activity_summary(T.users(spark, tables_dir), T.posts(spark, tables_dir),
+                                          T.comments(spark, tables_dir), T.badges(spark, tables_dir))
+
+
+def user_reputation_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_ops.user_reputation_rank(T.users(spark, tables_dir))
+
+
+def users_without_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_ops.users_without_badges(T.users(spark, tables_dir), T.badges(spark, tables_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_ops.signup_cohort_activity(T.users(spark, tables_dir), T.comments(spark, tables_dir))
+
+
+def top_askers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_ops.top_askers_per_year(T.posts(spark, tables_dir))
+
+
+def badge_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return badge_ops.badge_name_counts(T.badges(spark, tables_dir))
+
+
+def badge_class_counts_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return badge_ops.badge_class_counts_per_user(T.badges(spark, tables_dir))
+
+
+def first_badge_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return badge_ops.first_badge_per_user(T.badges(spark, tables_dir))
+
+
+def approx_comment_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_comment_length_quantiles(T.comments(spark, tables_dir))
+
+
+def approx_distinct_commenters_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_commenters_per_post(T.comments(spark, tables_dir))
+
+
+def approx_heavy_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_commenters(T.comments(spark, tables_dir))
+
+
+def post_body_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.post_body_word_counts(T.posts(spark, tables_dir))
+
+
+def near_duplicate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.near_duplicate_questions(T.posts(spark, tables_dir))
