@@ -15,7 +15,8 @@ from agora.operators import approx, graph, quality, stats, tags, text
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
-from agora.plans import report
+from agora.plans import export, report
+from agora.session import scratch_path
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,3 +210,25 @@ def post_body_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.near_duplicate_questions(T.posts(spark, tables_dir))
+
+
+def comment_graph_export(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Write the comment edges as headerless CSV to ``out_folder`` and read them back.
+
+    Without ``out_folder`` the edges go to a new folder under the session's
+    work folder (``spark.checkpoint.dir``).
+    """
+    out = out_folder or scratch_path(spark, "comment-edges-csv")
+    return export.export_comment_graph(spark, T.comments(spark, tables_dir), T.posts(spark, tables_dir), out)
+
+
+def edges_csv_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the edges twice to one folder (the second replacing the first) and read back."""
+    out = folder or scratch_path(spark, "edges-roundtrip")
+    return export.edges_csv_roundtrip(spark, _edges(spark, tables_dir), out)
+
+
+def forum_statistics_report(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Compute the statistics row, publish it as Parquet and return the published row."""
+    out = out_folder or scratch_path(spark, "statistics-report")
+    return report.publish_report(forum_statistics(spark, tables_dir), out)
