@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import tables as T
-from agora.operators import approx, graph, quality, stats, tags, text
+from agora.operators import approx, graph, graph_algorithms, quality, stats, tags, text
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
@@ -232,3 +232,39 @@ def forum_statistics_report(spark: SparkSession, tables_dir: str, out_folder: st
     """Compute the statistics row, publish it as Parquet and return the published row."""
     out = out_folder or scratch_path(spark, "statistics-report")
     return report.publish_report(forum_statistics(spark, tables_dir), out)
+
+
+def _vertices(spark: SparkSession, tables_dir: str, edges: DataFrame) -> DataFrame:
+    return graph.comment_vertices(T.comments(spark, tables_dir), edges)
+
+
+def comment_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = _edges(spark, tables_dir)
+    return graph_algorithms.weak_components(_vertices(spark, tables_dir, edges), edges)
+
+
+def comment_graph_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hops from the busiest commenter (first row of top_commenters)."""
+    edges = _edges(spark, tables_dir)
+    top = graph.top_commenters(edges, 1).collect()
+    if not top:
+        return spark.createDataFrame([], "id BIGINT, hops INT")
+    return graph_algorithms.hop_distances(edges, top[0].comment_user_id)
+
+
+def comment_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = _edges(spark, tables_dir)
+    return graph_algorithms.pagerank(_vertices(spark, tables_dir, edges), edges)
+
+
+def comment_graph_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_algorithms.triangle_counts(_edges(spark, tables_dir))
+
+
+def comment_graph_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_algorithms.core_numbers(_edges(spark, tables_dir))
+
+
+def comment_graph_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = _edges(spark, tables_dir)
+    return graph_algorithms.label_propagation(_vertices(spark, tables_dir, edges), edges)
