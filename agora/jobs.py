@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import tables as T
-from agora.operators import approx, graph, graph_algorithms, quality, stats, tags, text
+from agora.operators import approx, graph, graph_algorithms, ml, quality, stats, tags, text
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
@@ -268,3 +268,11 @@ def comment_graph_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_graph_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = _edges(spark, tables_dir)
     return graph_algorithms.label_propagation(_vertices(spark, tables_dir, edges), edges)
+
+
+def user_activity_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.activity_clusters(user_activity_summary(spark, tables_dir))
+
+
+def body_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.body_topics(T.posts(spark, tables_dir))
