@@ -94,40 +94,55 @@ def hop_distances(edges: DataFrame, source: int) -> DataFrame:
     return reached
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly.
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), D
     the rank held by vertices without out-edges.  Iterates until the L1
-    change of the rank vector is below ``tol``; the remaining error is at
-    most d / (1 - d) times that change.
+    change of the rank vector is below ``tol`` (default 1e-8 / N, floored
+    at 1e-15); the remaining error is at most d / (1 - d) times that
+    change.  Each round is one Spark job: the aggregation that measures the
+    change also yields the next round's dangling mass.  Ranks are persisted
+    between rounds and checkpointed every few rounds.
     """
-    n = vertices.count()
+    spark = vertices.sparkSession
+    out_w = edges.groupBy(F.col("comment_user_id").alias("id")).agg(F.sum("number_of_comments").alias("W"))
+    flagged = (vertices.select("id").join(out_w, "id", "left")
+               .select("id", F.col("W").isNull().alias("dangling"))).persist()
+    n = flagged.count()
     if n == 0:
-        return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    out_w = edges.groupBy(F.col("comment_user_id").alias("src")).agg(F.sum("number_of_comments").alias("W"))
-    trans = (edges.join(out_w, edges["comment_user_id"] == out_w["src"])
-             .select("src", F.col("post_user_id").alias("dst"),
+        flagged.unpersist()
+        return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
+    tol = tol if tol is not None else max(1e-8 / n, 1e-15)
+    trans = (edges.join(out_w, edges["comment_user_id"] == out_w["id"])
+             .select(F.col("comment_user_id").alias("src"), F.col("post_user_id").alias("id"),
                      (F.col("number_of_comments") / F.col("W")).alias("p"))).persist()
-    sources = out_w.select(F.col("src").alias("id")).persist()
-    ranks = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("rank")))
+    ranks = cut_lineage(flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
+    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
+    rounds = 0
     while True:
-        dangling = ranks.join(sources, "id", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = (vertices.select("id").join(contrib, "id", "left")
-               .select("id", (F.lit((1 - damping) / n)
-                              + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(float(n))))
-                       .alias("rank")))
-        new = cut_lineage(new)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0])
+        rounds += 1
+        contrib = (trans.join(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")), "src")
+                   .groupBy("id").agg(F.sum(F.col("p") * F.col("r")).alias("c")))
+        base = (1 - damping) / n + damping * dangling_mass / n
+        new = (ranks.select("id", "dangling", F.col("rank").alias("old"))
+               .join(contrib, "id", "left")
+               .select("id", "dangling", "old",
+                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        new = new.persist()
+        delta, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).collect()[0]
+        new = new.drop("old")
+        if rounds % CHECKPOINT_EVERY == 0:
+            new = cut_lineage(new)
+        ranks.unpersist()
         ranks = new
-        if delta is None or delta < tol:
+        if delta < tol:
             break
     trans.unpersist()
-    sources.unpersist()
-    return ranks
+    flagged.unpersist()
+    return ranks.select("id", "rank")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
