@@ -176,19 +176,21 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Distributed h-index iteration: start from the degree, then repeatedly
     set a vertex's value to min(value, h-index of its neighbours' values)
-    until nothing changes; the fixed point is the core number.  Vertices
-    whose only edge is a self-loop get 0.
+    until nothing changes; the fixed point is the core number.  The h-index
+    is read from a per-vertex histogram of neighbour values (one row per
+    distinct value), so a hub's neighbour list is never sorted in one task.
+    Vertices whose only edge is a self-loop get 0.
     """
     adj = both_directions(simple_undirected(edges)).persist()
     deg = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
     core = cut_lineage(endpoints(edges).join(deg, "id", "left")
                        .select("id", F.coalesce("core", F.lit(0)).alias("core")))
-    w = Window.partitionBy("id").orderBy(F.desc("c"))
+    w = Window.partitionBy("id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     while True:
-        nb = adj.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst").select(
-            F.col("src").alias("id"), "c")
-        h = (nb.withColumn("i", F.row_number().over(w))
-             .groupBy("id").agg(F.max(F.least(F.col("i"), F.col("c"))).cast("int").alias("h")))
+        nb = (adj.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
+              .groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("k")))
+        h = (nb.withColumn("atleast", F.sum("k").over(w))
+             .groupBy("id").agg(F.max(F.least(F.col("atleast"), F.col("c"))).cast("int").alias("h")))
         new = cut_lineage(core.join(h, "id", "left")
                           .select("id", F.least("core", F.coalesce("h", F.lit(0))).alias("core")))
         changed = (new.join(core.withColumnRenamed("core", "old"), "id")

@@ -48,16 +48,28 @@ FROM users u
 """
 
 
-def user_reputation_rank(users: DataFrame) -> DataFrame:
+def user_reputation_rank(users: DataFrame, buckets: int = 64) -> DataFrame:
     """Rank = 1 + number of users with strictly higher reputation.
 
     Users are reduced to a reputation histogram (one row per distinct
-    value); the running count of higher reputations is taken over that
-    histogram and joined back on reputation.  No task ever sorts the users.
+    value).  Approximate quantiles cut the histogram into ``buckets``
+    ranges; bucket totals are summed over the few buckets above, and the
+    running count inside a bucket is a window over that bucket only, so no
+    task orders all users or all distinct values.
     """
     hist = users.groupBy("reputation").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy(F.desc("reputation")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select("reputation", (F.coalesce(F.sum("c").over(w), F.lit(0)) + 1).cast("bigint").alias("rank"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = hist.agg(F.percentile_approx("reputation", probs, 1000)).scalar()
+    # bounds below a value = first position of the value in sorted(bounds + [value]) - 1
+    cut = F.array_position(F.sort_array(F.array_append(bounds, F.col("reputation"))), F.col("reputation")) - 1
+    ranged = hist.select("reputation", "c", cut.alias("bucket"))
+    totals = ranged.groupBy("bucket").agg(F.sum("c").alias("t"))
+    above = totals.select("bucket", F.coalesce(F.sum("t").over(
+        Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("above"))
+    within = Window.partitionBy("bucket").orderBy(F.desc("reputation")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (ranged.join(F.broadcast(above), "bucket")
+             .select("reputation", (F.col("above") + F.coalesce(F.sum("c").over(within), F.lit(0)) + 1)
+                     .cast("bigint").alias("rank")))
     return (users.select(F.col("id").cast("bigint").alias("user_id"), "reputation")
             .join(ranks, "reputation", "left")
             .select("user_id", "reputation", "rank"))
@@ -69,7 +81,7 @@ SELECT id AS user_id, reputation, rank() OVER (ORDER BY reputation DESC) AS rank
 
 
 def users_without_badges(users: DataFrame, badges: DataFrame) -> DataFrame:
-    holders = badges.select(F.col("user_id").alias("id"))
+    holders = badges.select(F.col("user_id").alias("id")).distinct()
     return (users.join(holders, "id", "left_anti")
             .select(F.col("id").cast("bigint").alias("user_id"), "display_name"))
 

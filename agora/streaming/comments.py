@@ -61,9 +61,9 @@ def commenter_counts(spark: SparkSession, feed: str, schema: StructType, out: st
     run_to_end(counts.writeStream.outputMode("update")
                .foreachBatch(lambda df, bid: append_batch_once(df, table, bid)), f"{out}/checkpoint")
     latest = latest_by_key(spark, table, "user_id BIGINT, comments BIGINT", ["user_id"])
+    top = latest.orderBy(F.desc("comments"), "user_id").limit(n)
     w = Window.orderBy(F.desc("comments"), "user_id")
-    return (latest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select(F.col("rank").cast("int").alias("rank"), "user_id", "comments"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "comments")
 
 
 def comment_edge_weights(spark: SparkSession, feed: str, schema: StructType, posts: DataFrame, out: str) -> DataFrame:
@@ -89,10 +89,22 @@ def comment_edge_weights(spark: SparkSession, feed: str, schema: StructType, pos
 
 
 def _merge_sessions(intervals: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge (user_id, s, e, n) intervals whose gap is at most ``gap_seconds``."""
+    """Merge (user_id, s, e, n) intervals whose gap is at most ``gap_seconds``.
+
+    Intervals are first folded into buckets of ``gap_seconds`` of their
+    start time: any two times inside one bucket are less than the gap
+    apart, so a bucket never splits a session, and folding is a plain
+    grouped aggregation (partial on the map side, so a hot user costs
+    nothing extra).  The per-user ordering then runs over buckets, of which
+    a user has at most (time span / gap), however many comments arrive.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col("s")) / F.lit(gap_seconds))
+    folded = intervals.groupBy("user_id", bucket.alias("b")).agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
     w = Window.partitionBy("user_id").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = intervals.withColumn(
+    starts = folded.withColumn(
         "new", F.when(prev_end.isNull() | (F.col("s") > prev_end + F.expr(f"INTERVAL {gap_seconds} SECONDS")), 1)
         .otherwise(0))
     grouped = starts.withColumn("g", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
