@@ -1,8 +1,8 @@
 """Keyed merges of new batches into stored tables.
 
-Both merges are one full outer join of the stored table with the batch on
-the key, shuffled by key (neither side is broadcast: both grow with the
-data), written as a new version of the store.
+Merging appends the batch to a ``BatchStore`` (cost: the batch); reading
+derives the current table with one keyed aggregation, shuffled by key and
+partially aggregated on the map side.  Neither side is ever broadcast.
 """
 
 from __future__ import annotations
@@ -10,52 +10,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.plans.store import VersionedTable
+from agora.plans.store import BatchStore
 
 EDGE_KEYS = ["comment_user_id", "post_user_id"]
 
 
-def merge_edge_weights(store: VersionedTable, batch_edges: DataFrame, batch_id: str) -> DataFrame:
-    """Add a batch's edge weights into the stored edge table.
+def current_edge_weights(store: BatchStore) -> DataFrame:
+    """The stored edge table: weights of each pair summed over merged batches."""
+    rows = store.rows()
+    if rows is None:
+        return store.spark.createDataFrame(
+            [], "comment_user_id BIGINT, number_of_comments BIGINT, post_user_id BIGINT")
+    return (rows.groupBy(*EDGE_KEYS).agg(F.sum("number_of_comments").cast("bigint").alias("number_of_comments"))
+            .select("comment_user_id", "number_of_comments", "post_user_id"))
 
-    Existing (comment_user_id, post_user_id) pairs add weights; new pairs
-    are inserted.  A batch id already merged is skipped, so repeating a
-    completed merge changes nothing.
-    """
-    if not store.applied(batch_id):
-        current = store.current()
-        if current is None:
-            merged = batch_edges
-        else:
-            merged = (current.withColumnRenamed("number_of_comments", "old")
-                      .join(batch_edges.withColumnRenamed("number_of_comments", "add"), EDGE_KEYS, "full_outer")
-                      .select("comment_user_id",
-                              (F.coalesce("old", F.lit(0)) + F.coalesce("add", F.lit(0))).cast("bigint")
-                              .alias("number_of_comments"),
-                              "post_user_id"))
-        store.commit(merged.select("comment_user_id", "number_of_comments", "post_user_id"), batch_id)
-    return store.current()
-
-
-def upsert_latest(store: VersionedTable, batch: DataFrame, batch_id: str, key: str = "id",
-                  version_col: str = "last_activity_date") -> DataFrame:
-    """Merge ``batch`` into the stored table by ``key``.
 
-    A batch row replaces the stored row when its ``version_col`` is not
-    earlier; keys missing from the store are inserted; nothing is deleted.
-    Re-merging the same batch yields the same table, and a batch id already
-    merged is skipped.
+def merge_edge_weights(store: BatchStore, batch_edges: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch's edges: weights of existing pairs add, new pairs appear.
+
+    A batch id already merged is skipped, so repeating a completed merge
+    changes nothing.
     """
-    if not store.applied(batch_id):
-        current = store.current()
-        if current is None:
-            merged = batch
-        else:
-            cols = current.columns
-            s, b = current.alias("s"), batch.alias("b")
-            take_batch = F.col(f"b.{key}").isNotNull() & (
-                F.col(f"s.{key}").isNull() | (F.col(f"b.{version_col}") >= F.col(f"s.{version_col}")))
-            merged = s.join(b, F.col(f"s.{key}") == F.col(f"b.{key}"), "full_outer").select(
-                *[F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols])
-        store.commit(merged, batch_id)
-    return store.current()
+    store.append(batch_edges.select("comment_user_id", "number_of_comments", "post_user_id"), batch_id)
+    return current_edge_weights(store)
+
+
+def current_latest(store: BatchStore, key: str = "id", version_col: str = "last_activity_date") -> DataFrame:
+    """The stored table: per key, the row with the latest ``version_col``;
+    among equal versions the later merged batch wins."""
+    rows = store.rows()
+    values = [c for c in rows.columns if c not in (key, "_seq")]
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*values), F.struct(version_col, "_seq")).alias("r"))
+    return best.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
+
+
+def upsert_latest(store: BatchStore, batch: DataFrame, batch_id: str, key: str = "id",
+                  version_col: str = "last_activity_date") -> DataFrame:
+    """Merge ``batch`` by ``key``: a batch row replaces the stored row when its
+    ``version_col`` is not earlier, new keys are inserted, nothing is deleted.
+    Re-merging the same batch gives the same table; a batch id already merged
+    is skipped."""
+    store.append(batch, batch_id)
+    return current_latest(store, key, version_col)

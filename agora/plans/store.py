@@ -1,50 +1,68 @@
-"""A stored table that is updated by merging batches into it.
-
-Each committed state is an immutable Parquet version under ``data/``; a
-commit log (``_commits``, one small file per commit) records the version
-and the id of the batch that produced it.  The current table is the
-version of the latest commit.  A version is visible only once its commit
-record exists, so a crash mid-merge leaves the previous state current, and
-a batch id already in the log is never applied again.
+"""A stored table kept current by merging batches into it (merge on read).
+
+Every merged batch is written once to its own folder ``batch=<name>``
+together with a commit sequence number; a batch whose folder is complete
+(``_SUCCESS``) is never written again, which both records merged batches
+and makes a repeated merge a no-op.  Writing a batch costs only the batch;
+the current table is derived by a keyed aggregation over all batches (the
+rule belongs to the caller: add weights, keep the newest version, ...).
+``compact`` folds the batches into one base batch so that reads stay
+cheap after many merges.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.streaming.sinks import path_exists
 
 
-class VersionedTable:
+class BatchStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.parquet(self.log_path)
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def batches(self) -> list[str]:
+        """Names of the complete batches."""
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        names = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                names.append(name[len("batch="):])
+        return names
 
-    def applied(self, batch_id: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/batch={name}/_SUCCESS")
 
-    def current(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
+    def append(self, df: DataFrame, name: str) -> None:
+        """Write ``df`` as batch ``name`` unless that batch is already complete."""
+        if self.has(name):
+            return
+        seq = len(self.batches())
+        df.withColumn("_seq", F.lit(seq).cast("bigint")).write.mode("append").parquet(f"{self.path}/batch={name}")
+
+    def rows(self) -> DataFrame | None:
+        """Rows of the complete batches from the latest base on, with ``_seq``.
+
+        The store folder is read as one dataset; a batch that never
+        committed has no visible data files, so it contributes nothing.
+        """
+        if not self.batches():
             return None
-        last = log.orderBy(F.desc("seq")).limit(1).collect()[0]
-        return self.spark.read.parquet(last.version)
-
-    def commit(self, df: DataFrame, batch_id: str) -> None:
-        """Write ``df`` as a new version and record it as the result of ``batch_id``."""
-        log = self._log()
-        seq = 0 if log is None else log.agg(F.max("seq")).collect()[0][0] + 1
-        version = f"{self.path}/data/{seq:08d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
-        record = self.spark.createDataFrame([(seq, batch_id, version)], "seq BIGINT, batch_id STRING, version STRING")
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        rows = self.spark.read.parquet(self.path)
+        is_base = F.col("batch").cast("string").startswith("base-")
+        floor = rows.where(is_base).agg(F.coalesce(F.max("_seq"), F.lit(0))).scalar()
+        return rows.where(F.col("_seq") >= floor).drop("batch")
+
+    def compact(self, current: DataFrame) -> None:
+        """Write ``current`` (the table derived from all batches) as a new base."""
+        self.append(current, f"base-{len(self.batches()):08d}")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from agora.operators.graph import COMMENT_EDGES_SQL, comment_edges
 from agora.plans.merge import merge_edge_weights, upsert_latest
-from agora.plans.store import VersionedTable
+from agora.plans.store import BatchStore
 from agora.tables import comments, posts
 
 
 def test_edge_merge_equals_full_edges_and_is_idempotent(spark, sf001, tmp_path):
     c, p = comments(spark, sf001), posts(spark, sf001)
     split = F.col("creation_date") < F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
-    store = VersionedTable(spark, str(tmp_path / "edges"))
+    store = BatchStore(spark, str(tmp_path / "edges"))
     merge_edge_weights(store, comment_edges(c.where(split), p), "b1")
     merged = merge_edge_weights(store, comment_edges(c.where(~split), p), "b2")
     assert_same(merged, sf001, COMMENT_EDGES_SQL)
@@ -23,7 +23,7 @@ def test_edge_merge_equals_full_edges_and_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_upsert_keeps_newer_rows(spark, tmp_path):
-    store = VersionedTable(spark, str(tmp_path / "posts"))
+    store = BatchStore(spark, str(tmp_path / "posts"))
     base = spark.createDataFrame([(1, 5, "2020-01-02"), (2, 7, "2020-01-05")], "id INT, score INT, d STRING") \
         .withColumn("d", F.to_timestamp_ntz("d"))
     batch = spark.createDataFrame([(1, 6, "2020-01-03"), (2, 1, "2020-01-04"), (3, 9, "2020-01-01")],
@@ -33,3 +33,14 @@ def test_upsert_keeps_newer_rows(spark, tmp_path):
     assert once == [(1, 6), (2, 7), (3, 9)]
     twice = sorted((r.id, r.score) for r in upsert_latest(store, batch, "y", version_col="d").collect())
     assert twice == once
+
+
+def test_compaction_keeps_the_table(spark, sf001, tmp_path):
+    from agora.plans.merge import current_edge_weights
+    c, p = comments(spark, sf001), posts(spark, sf001)
+    store = BatchStore(spark, str(tmp_path / "edges"))
+    for i, part in enumerate(c.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        merge_edge_weights(store, comment_edges(part, p), f"part-{i}")
+    store.compact(current_edge_weights(store))
+    merge_edge_weights(store, comment_edges(c.limit(0), p), "empty")
+    assert_same(current_edge_weights(store), sf001, COMMENT_EDGES_SQL)
