@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.streaming.sinks import path_exists
+from agora.session import path_exists
 
 
 class BatchStore:

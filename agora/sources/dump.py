@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, ArrayType, TimestampNTZType
 
 from agora.functions import fields as dec
+from agora.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -170,16 +170,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.regexp_replace("value", "\r$", "").alias("line"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path)
-        return True
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return False
-        raise
-
-
 def dump_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """Paths of the four files, all plain when ``posts.csv`` exists, else all gzip.
 
@@ -187,7 +177,7 @@ def dump_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     is never read twice.
     """
     base = folder.rstrip("/")
-    suffix = "" if _exists(spark, f"{base}/posts.csv") else ".gz"
+    suffix = "" if path_exists(spark, f"{base}/posts.csv") else ".gz"
     return {t: f"{base}/{spec.file_name}{suffix}" for t, spec in DUMP_FILES.items()}
 
 
