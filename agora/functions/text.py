@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -24,15 +24,32 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def _collapse_lower(c: Column) -> Column:
+    collapsed = F.regexp_replace(c, r"(?U)\s+", " ")
+    return F.lower(F.regexp_replace(collapsed, r"(?U)^\s+|\s+$", ""))
+
+
 def normalized_name(c: Column) -> Column:
     """Unicode NFC, trimmed, inner white-space runs made one space, lower-cased.
 
     Spark has no Unicode normalisation function, so NFC runs in an
     Arrow-batched pandas UDF; trimming, collapsing and lower-casing stay in
-    the JVM.
+    the JVM.  Prefer ``with_normalized_name``, which skips Python for ASCII.
     """
-    collapsed = F.regexp_replace(_nfc(c), r"(?U)\s+", " ")
-    return F.lower(F.regexp_replace(collapsed, r"(?U)^\s+|\s+$", ""))
+    return _collapse_lower(_nfc(c))
+
+
+def with_normalized_name(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out`` = ``normalized_name(col)``, sending only non-ASCII values to Python.
+
+    ASCII text is already in NFC, so those rows are normalised entirely in
+    the JVM; the two halves are unioned, which costs a second scan of the
+    (pruned) input instead of a Python round trip for every row.
+    """
+    ascii_only = F.col(col).isNull() | ~F.col(col).rlike(r"[^\x00-\x7F]")
+    plain = df.where(ascii_only).withColumn(out, _collapse_lower(F.col(col)))
+    other = df.where(~ascii_only).withColumn(out, _collapse_lower(_nfc(F.col(col))))
+    return plain.unionByName(other)
 
 
 def tag_names(tags: Column) -> Column:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.text import normalized_name
+from agora.functions.text import with_normalized_name
 
 
 def badge_name_counts(badges: DataFrame) -> DataFrame:
     """Awards and distinct holders per normalised badge name."""
-    b = badges.select(normalized_name(F.col("name")).alias("badge"), "user_id")
+    b = with_normalized_name(badges.select("name", "user_id"), "name", "badge")
     return b.groupBy("badge").agg(F.count(F.lit(1)).alias("awards"),
                                   F.count_distinct("user_id").alias("holders"))
 

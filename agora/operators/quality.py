@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.text import normalized_name
+from agora.functions.text import with_normalized_name
 
 
 def _dangling(name: str, source: DataFrame, col: str, target: DataFrame, target_col: str) -> DataFrame:
@@ -65,8 +65,8 @@ FROM comments GROUP BY ALL HAVING COUNT(*) >= 2
 
 def duplicate_question_titles(posts: DataFrame) -> DataFrame:
     """Normalised question titles shared by two or more questions."""
-    q = (posts.where((F.col("post_type_id") == 1) & F.col("title").isNotNull())
-         .select("id", normalized_name(F.col("title")).alias("title")))
+    q = with_normalized_name(posts.where((F.col("post_type_id") == 1) & F.col("title").isNotNull())
+                             .select("id", F.col("title").alias("raw")), "raw", "title").select("id", "title")
     return (q.where(F.col("title") != "")
             .groupBy("title")
             .agg(F.count(F.lit(1)).alias("questions"), F.min("id").cast("bigint").alias("first_post_id"))
@@ -83,7 +83,7 @@ GROUP BY title HAVING COUNT(*) >= 2
 
 def display_name_collisions(users: DataFrame) -> DataFrame:
     """Normalised display names shared by two or more users."""
-    u = users.select("id", normalized_name(F.col("display_name")).alias("name"))
+    u = with_normalized_name(users.select("id", "display_name"), "display_name", "name").select("id", "name")
     return (u.where(F.col("name").isNotNull() & (F.col("name") != ""))
             .groupBy("name")
             .agg(F.count(F.lit(1)).alias("users"), F.min("id").cast("bigint").alias("first_user_id"))
