@@ -276,3 +276,11 @@ def user_activity_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def body_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.body_topics(T.posts(spark, tables_dir))
+
+
+def comment_graph_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.degree_distribution(_edges(spark, tables_dir))
+
+
+def weekly_active_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.weekly_active_commenters(T.comments(spark, tables_dir))

@@ -170,3 +170,22 @@ FROM comments c JOIN posts p ON c.post_id = p.id
 WHERE c.user_id >= 1 AND p.owner_user_id IS NOT NULL
 GROUP BY year(c.creation_date), c.user_id, p.owner_user_id
 """
+
+
+def degree_distribution(edges: DataFrame) -> DataFrame:
+    """How many users have each in- and out-degree (distinct partners) in the
+    comment graph: degree_kind ('in' or 'out'), degree, users."""
+    out_deg = edges.groupBy("comment_user_id").agg(F.count(F.lit(1)).alias("degree")).select(
+        F.lit("out").alias("degree_kind"), "degree")
+    in_deg = edges.groupBy("post_user_id").agg(F.count(F.lit(1)).alias("degree")).select(
+        F.lit("in").alias("degree_kind"), "degree")
+    return (out_deg.unionByName(in_deg).groupBy("degree_kind", "degree")
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
+DEGREE_DISTRIBUTION_SQL = EDGES_CTE + """
+SELECT degree_kind, degree, COUNT(*) AS users FROM (
+  SELECT 'out' AS degree_kind, COUNT(*) AS degree FROM edges GROUP BY comment_user_id
+  UNION ALL SELECT 'in', COUNT(*) FROM edges GROUP BY post_user_id) d
+GROUP BY degree_kind, degree
+"""

@@ -238,3 +238,20 @@ SELECT n.month, CAST(t.total AS BIGINT) AS comments,
        SUM(-(n.n / t.total) * LOG2(n.n / t.total)) AS entropy_bits
 FROM n JOIN t USING (month) GROUP BY n.month, t.total
 """
+
+
+def weekly_active_commenters(comments: DataFrame) -> DataFrame:
+    """Per week (starting Monday) of creation_date: distinct commenters with
+    user_id >= 1, and all comments rows of that week."""
+    week = F.date_trunc("week", F.col("creation_date")).cast("date").alias("week")
+    per_user = comments.groupBy(week, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("week").agg(
+        F.count(F.when(F.col("user_id") >= 1, 1)).alias("commenters"),
+        F.sum("n").cast("bigint").alias("comments"))
+
+
+WEEKLY_ACTIVE_COMMENTERS_SQL = """
+SELECT CAST(date_trunc('week', creation_date) AS DATE) AS week,
+       COUNT(DISTINCT user_id) FILTER (WHERE user_id >= 1) AS commenters, COUNT(*) AS comments
+FROM comments GROUP BY 1
+"""

@@ -26,6 +26,8 @@ CASES = [
     (jobs.user_comment_degrees, graph.USER_COMMENT_DEGREES_SQL),
     (jobs.reciprocal_comment_pairs, graph.RECIPROCAL_PAIRS_SQL),
     (jobs.comment_graph_edges_by_year, graph.COMMENT_EDGES_BY_YEAR_SQL),
+    (jobs.comment_graph_degree_distribution, graph.DEGREE_DISTRIBUTION_SQL),
+    (jobs.weekly_active_commenters, stats.WEEKLY_ACTIVE_COMMENTERS_SQL),
 ]
 
 
