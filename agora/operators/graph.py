@@ -78,14 +78,19 @@ FROM edges GROUP BY comment_user_id ORDER BY number_of_comments_sum DESC, commen
 def top_comment_recipients(edges: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest in-weights among known users, with their full profile.
 
-    Recipients missing from users drop out before ranking, so the join
-    comes before the limit.  Both join sides are one row per user id.
+    Recipients missing from users drop out before ranking.  Ranking needs
+    only user ids: totals are semi-joined with users' id column, so the
+    shuffle carries ids and sums, never profiles; the at most ``n`` winners
+    are then broadcast into the users scan to fetch their nine columns.
     """
     totals = (edges.groupBy("post_user_id")
               .agg(F.sum("number_of_comments").cast("bigint").alias("number_of_comments_sum")))
-    return (totals.join(users, totals["post_user_id"] == users["id"], "inner")
+    known = users.select(F.col("id").alias("post_user_id"))
+    ranked = (totals.join(known, "post_user_id", "left_semi")
+              .orderBy(F.desc("number_of_comments_sum"), "post_user_id")
+              .limit(n))
+    return (F.broadcast(ranked).join(users, F.col("post_user_id") == users["id"], "inner")
             .orderBy(F.desc("number_of_comments_sum"), "post_user_id")
-            .limit(n)
             .select("post_user_id", "number_of_comments_sum", *users.columns))
 
 
