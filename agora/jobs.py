@@ -16,7 +16,7 @@ from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
 from agora.plans import export, report
-from agora.session import scratch_path
+from agora.session import cut_lineage, scratch_path
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def comment_graph_export(spark: SparkSession, tables_dir: str, out_folder: str |
 def edges_csv_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the edges twice to one folder (the second replacing the first) and read back."""
     out = folder or scratch_path(spark, "edges-roundtrip")
-    return export.edges_csv_roundtrip(spark, _edges(spark, tables_dir), out)
+    return export.edges_csv_roundtrip(spark, _stored_edges(spark, tables_dir), out)
 
 
 def forum_statistics_report(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
@@ -234,18 +234,25 @@ def forum_statistics_report(spark: SparkSession, tables_dir: str, out_folder: st
     return report.publish_report(forum_statistics(spark, tables_dir), out)
 
 
+def _stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table, computed once and checkpointed: iterative algorithms
+    read it several times, and it is far smaller than the comments it
+    summarises."""
+    return cut_lineage(_edges(spark, tables_dir))
+
+
 def _vertices(spark: SparkSession, tables_dir: str, edges: DataFrame) -> DataFrame:
     return graph.comment_vertices(T.comments(spark, tables_dir), edges)
 
 
 def comment_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = _edges(spark, tables_dir)
+    edges = _stored_edges(spark, tables_dir)
     return graph_algorithms.weak_components(_vertices(spark, tables_dir, edges), edges)
 
 
 def comment_graph_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hops from the busiest commenter (first row of top_commenters)."""
-    edges = _edges(spark, tables_dir)
+    edges = _stored_edges(spark, tables_dir)
     top = graph.top_commenters(edges, 1).collect()
     if not top:
         return spark.createDataFrame([], "id BIGINT, hops INT")
@@ -253,20 +260,20 @@ def comment_graph_hop_distance(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def comment_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = _edges(spark, tables_dir)
+    edges = _stored_edges(spark, tables_dir)
     return graph_algorithms.pagerank(_vertices(spark, tables_dir, edges), edges)
 
 
 def comment_graph_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_algorithms.triangle_counts(_edges(spark, tables_dir))
+    return graph_algorithms.triangle_counts(_stored_edges(spark, tables_dir))
 
 
 def comment_graph_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_algorithms.core_numbers(_edges(spark, tables_dir))
+    return graph_algorithms.core_numbers(_stored_edges(spark, tables_dir))
 
 
 def comment_graph_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = _edges(spark, tables_dir)
+    edges = _stored_edges(spark, tables_dir)
     return graph_algorithms.label_propagation(_vertices(spark, tables_dir, edges), edges)
 
 
