@@ -291,3 +291,11 @@ def comment_graph_degree_distribution(spark: SparkSession, tables_dir: str) -> D
 
 def weekly_active_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.weekly_active_commenters(T.comments(spark, tables_dir))
+
+
+def comment_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_ops.comment_reply_latency(T.posts(spark, tables_dir), T.comments(spark, tables_dir))
+
+
+def badge_award_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return badge_ops.badge_award_streaks(T.badges(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.text import with_normalized_name
@@ -51,3 +51,43 @@ FIRST_BADGE_PER_USER_SQL = """
 SELECT user_id, arg_min(name, (date, name)) AS name, MIN(date) AS date
 FROM badges WHERE date IS NOT NULL GROUP BY user_id
 """
+
+
+def badge_award_streaks(badges: DataFrame) -> DataFrame:
+    """Longest run of consecutive calendar days with at least one award, per user.
+
+    Columns: user_id, award_days (distinct days with a dated award),
+    longest_streak_days, and longest_streak_start (the earliest start among
+    runs of that length).  Undated awards are skipped.
+
+    Awards are first reduced to distinct (user, day) pairs by a partial
+    aggregation, so repeated and same-day awards never reach the window; the
+    window per user then orders at most one row per calendar day of the data's
+    time span, however many awards a busy user collects.  Consecutive days
+    share ``day - row_number``, which labels each run (gaps and islands).
+    """
+    days = (badges.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
+            .select(F.col("user_id").cast("bigint").alias("user_id"), F.col("date").cast("date").alias("day"))
+            .distinct())
+    order = Window.partitionBy("user_id").orderBy("day")
+    runs = (days.withColumn("run", F.date_sub(F.col("day"), F.row_number().over(order)))
+            .groupBy("user_id", "run")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("day").alias("start")))
+    best = F.struct(F.col("length"), (-F.unix_date(F.col("start"))).alias("earlier"))
+    return runs.groupBy("user_id").agg(
+        F.sum("length").cast("bigint").alias("award_days"),
+        F.max("length").cast("int").alias("longest_streak_days"),
+        F.max_by("start", best).alias("longest_streak_start"))
+
+
+BADGE_AWARD_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(date AS DATE) AS day FROM badges
+           WHERE date IS NOT NULL AND user_id IS NOT NULL),
+i AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run
+      FROM d),
+s AS (SELECT user_id, run, COUNT(*) AS length, MIN(day) AS start FROM i GROUP BY user_id, run),
+m AS (SELECT *, MAX(length) OVER (PARTITION BY user_id) AS longest FROM s)
+SELECT user_id, CAST(SUM(length) AS BIGINT) AS award_days, CAST(MAX(length) AS INTEGER) AS longest_streak_days,
+       MIN(start) FILTER (WHERE length = longest) AS longest_streak_start
+FROM m GROUP BY user_id
+"""

@@ -53,3 +53,59 @@ SELECT post_type_id, CAST(MAX(n) AS BIGINT) AS posts,
        MIN(score) FILTER (WHERE cum >= 0.99 * n) AS p99
 FROM r GROUP BY post_type_id
 """
+
+
+def comment_reply_latency(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """How fast posts of each type draw a first comment from someone other
+    than their author.
+
+    Covers dated posts with a known owner (-1 included).  A reply is a
+    comment whose user_id is present and differs from the owner; the first
+    reply is the earliest one.  Posts whose first reply is stamped before
+    the post (clock or import errors) are counted in
+    ``replies_before_post`` and kept out of the timing columns.  Columns:
+    post_type_id, posts, replied_posts, replies_before_post,
+    avg_reply_seconds, replied_within_hour, replied_within_day.
+
+    Comments are reduced to one row per (post, commenter) with their first
+    time before the join, so a hot post or a prolific commenter is combined
+    on the map side; the left join keeps posts without replies, and its
+    output stays partitioned by post id, so the first reply per post needs
+    no further shuffle.
+    """
+    firsts = (comments.where(F.col("user_id").isNotNull() & F.col("creation_date").isNotNull())
+              .groupBy("post_id", "user_id").agg(F.min("creation_date").alias("first_at")))
+    dated = (posts.where(F.col("creation_date").isNotNull() & F.col("owner_user_id").isNotNull())
+             .select(F.col("id").alias("post_id"), "post_type_id", "owner_user_id", "creation_date"))
+    other = F.when(F.col("user_id") != F.col("owner_user_id"), F.col("first_at"))
+    per_post = (dated.join(firsts, "post_id", "left")
+                .groupBy("post_id", "post_type_id", "creation_date")
+                .agg(F.min(other).alias("reply_at"))
+                .select("post_type_id",
+                        F.timestamp_diff("SECOND", F.col("creation_date"), F.col("reply_at")).alias("delay")))
+    on_time = F.col("delay") >= 0
+    return per_post.groupBy("post_type_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(on_time, 1)).alias("replied_posts"),
+        F.count(F.when(F.col("delay") < 0, 1)).alias("replies_before_post"),
+        F.avg(F.when(on_time, F.col("delay"))).alias("avg_reply_seconds"),
+        F.count(F.when(on_time & (F.col("delay") <= 3600), 1)).alias("replied_within_hour"),
+        F.count(F.when(on_time & (F.col("delay") <= 86400), 1)).alias("replied_within_day"))
+
+
+COMMENT_REPLY_LATENCY_SQL = """
+WITH d AS (SELECT id, post_type_id, owner_user_id, creation_date FROM posts
+           WHERE creation_date IS NOT NULL AND owner_user_id IS NOT NULL),
+r AS (SELECT d.id, MIN(c.creation_date) AS reply_at FROM d JOIN comments c ON c.post_id = d.id
+      WHERE c.user_id IS NOT NULL AND c.user_id <> d.owner_user_id AND c.creation_date IS NOT NULL
+      GROUP BY d.id),
+p AS (SELECT d.post_type_id, epoch(r.reply_at) - epoch(d.creation_date) AS delay
+      FROM d LEFT JOIN r ON r.id = d.id)
+SELECT post_type_id, COUNT(*) AS posts,
+       COUNT(*) FILTER (WHERE delay >= 0) AS replied_posts,
+       COUNT(*) FILTER (WHERE delay < 0) AS replies_before_post,
+       AVG(delay) FILTER (WHERE delay >= 0) AS avg_reply_seconds,
+       COUNT(*) FILTER (WHERE delay >= 0 AND delay <= 3600) AS replied_within_hour,
+       COUNT(*) FILTER (WHERE delay >= 0 AND delay <= 86400) AS replied_within_day
+FROM p GROUP BY post_type_id
+"""

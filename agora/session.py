@@ -14,11 +14,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session leaves it unset (a local
-    run) is a fresh local folder created and registered.
+    every executor can reach, and leaving it unset is an error.  Only a
+    local-mode session without the setting gets a fresh local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="agora-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext

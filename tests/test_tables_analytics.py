@@ -35,6 +35,8 @@ CASES = [
     (jobs.badge_class_counts_per_user, badges.BADGE_CLASS_COUNTS_PER_USER_SQL),
     (jobs.first_badge_per_user, badges.FIRST_BADGE_PER_USER_SQL),
     (jobs.post_body_word_counts, text.POST_BODY_WORD_COUNTS_SQL),
+    (jobs.comment_reply_latency, posts.COMMENT_REPLY_LATENCY_SQL),
+    (jobs.badge_award_streaks, badges.BADGE_AWARD_STREAKS_SQL),
 ]
 
 
