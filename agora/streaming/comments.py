@@ -8,7 +8,7 @@ folder ``out``: ``out/checkpoint`` and ``out/<table>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,6 +88,12 @@ def comment_edge_weights(spark: SparkSession, feed: str, schema: StructType, pos
     return latest.select("comment_user_id", "number_of_comments", "post_user_id")
 
 
+def _gap_bucket(ts: Column, gap_seconds: int) -> Column:
+    """Index of the ``gap_seconds``-long slice of time that ``ts`` falls in."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / F.lit(gap_seconds))
+
+
 def _merge_sessions(intervals: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge (user_id, s, e, n) intervals whose gap is at most ``gap_seconds``.
 
@@ -98,9 +104,7 @@ def _merge_sessions(intervals: DataFrame, gap_seconds: int) -> DataFrame:
     nothing extra).  The per-user ordering then runs over buckets, of which
     a user has at most (time span / gap), however many comments arrive.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col("s")) / F.lit(gap_seconds))
-    folded = intervals.groupBy("user_id", bucket.alias("b")).agg(
+    folded = intervals.groupBy("user_id", _gap_bucket(F.col("s"), gap_seconds).alias("b")).agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
     w = Window.partitionBy("user_id").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,34 +118,74 @@ def _merge_sessions(intervals: DataFrame, gap_seconds: int) -> DataFrame:
             .drop("g"))
 
 
+SESSION_LOG_SCHEMA = "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, comments BIGINT"
+RETIRED_LOG_SCHEMA = "user_id BIGINT, session_start TIMESTAMP_NTZ, written_by BIGINT"
+
+
+def _current_sessions(spark: SparkSession, sessions: str, retired: str, before: int | None = None) -> DataFrame:
+    """Sessions written by batches (below ``before``) and not retired since."""
+    rows = read_batches(spark, sessions, SESSION_LOG_SCHEMA)
+    gone = read_batches(spark, retired, RETIRED_LOG_SCHEMA)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+        gone = gone.where(F.col("batch_id") < before)
+    gone = gone.select("user_id", "session_start", F.col("written_by").alias("batch_id"))
+    keys = ["user_id", "session_start", "batch_id"]
+    match = F.expr(" AND ".join(f"r.{k} <=> g.{k}" for k in keys))
+    return rows.alias("r").join(gone.alias("g"), match, "left_anti")
+
+
+def _touched_sessions(current: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
+    """Stored sessions that lie within ``gap_seconds`` of a new event.
+
+    Each session is listed under every gap-sized bucket from one before its
+    start to one after its end, which covers every event time that can
+    reach it, and events are matched on (user, bucket) before the exact
+    test.  Stored sessions of a user are more than a gap apart, so a bucket
+    lists at most a few of them: the join stays bounded for a busy user.
+    """
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    listed = current.select(
+        "user_id", "session_start", "session_end", "comments", "batch_id",
+        F.explode(F.sequence(_gap_bucket(F.col("session_start"), gap_seconds) - 1,
+                             _gap_bucket(F.col("session_end"), gap_seconds) + 1)).alias("b"))
+    near = events.select("user_id", _gap_bucket(F.col("s"), gap_seconds).alias("b"), "s").alias("ev")
+    hit = listed.alias("st").join(
+        near, F.col("st.user_id").eqNullSafe(F.col("ev.user_id")) & (F.col("st.b") == F.col("ev.b"))
+        & (F.col("ev.s") <= F.col("st.session_end") + gap) & (F.col("st.session_start") <= F.col("ev.s") + gap))
+    return hit.select("st.user_id", "st.session_start", "st.session_end", "st.comments", "st.batch_id").distinct()
+
+
 def commenter_sessions(spark: SparkSession, feed: str, schema: StructType, out: str,
                        gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per user split by gaps over ``gap_seconds`` (exactly the gap stays).
 
-    Each batch merges its comments with the stored sessions of the users it
-    touches and logs those users' new session lists; a user's latest list is
-    the current one.  Merging is exact whatever the arrival order.
+    The stored sessions are an append-only log plus a log of retired
+    sessions.  Each batch finds the stored sessions within a gap of its
+    comments, merges them with those comments, appends the merged sessions
+    and retires the ones it absorbed; all other sessions stay untouched.
+    Stored sessions are more than a gap apart, so a session away from every
+    new comment can never join a merged one, and merging is exact whatever
+    the arrival order.  The current sessions are the log minus the retired.
     """
-    table = f"{out}/sessions"
-    log_schema = "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, comments BIGINT"
+    sessions, retired = f"{out}/sessions", f"{out}/retired"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = (batch.groupBy("user_id", F.col("creation_date").alias("s"))
                   .agg(F.count(F.lit(1)).alias("n")).withColumn("e", F.col("s")))
-        touched = events.select("user_id").distinct()
-        stored = read_batches(spark, table, log_schema).where(F.col("batch_id") < batch_id)
-        current = stored.join(touched, "user_id", "left_semi")
-        latest = current.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-        prior = current.join(latest, ["user_id", "batch_id"]).select(
-            "user_id", F.col("session_start").alias("s"), F.col("session_end").alias("e"), F.col("comments").alias("n"))
+        touched = _touched_sessions(_current_sessions(spark, sessions, retired, batch_id), events,
+                                    gap_seconds).persist()
+        prior = touched.select("user_id", F.col("session_start").alias("s"), F.col("session_end").alias("e"),
+                               F.col("comments").alias("n"))
         merged = _merge_sessions(events.select("user_id", "s", "e", "n").unionByName(prior), gap_seconds)
-        append_batch_once(merged, table, batch_id)
+        append_batch_once(touched.select("user_id", "session_start", F.col("batch_id").alias("written_by")),
+                          retired, batch_id)
+        append_batch_once(merged, sessions, batch_id)
+        touched.unpersist()
 
     stream = file_stream(spark, feed, schema).select("user_id", "creation_date")
     run_to_end(stream.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    rows = read_batches(spark, table, log_schema)
-    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["user_id", "batch_id"]).select("user_id", "session_start", "session_end", "comments")
+    return _current_sessions(spark, sessions, retired).select("user_id", "session_start", "session_end", "comments")
 
 
 def late_arrivals(spark: SparkSession, feed: str, schema: StructType, out: str, chunk_rows: int = 65536) -> DataFrame:

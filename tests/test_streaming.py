@@ -77,3 +77,45 @@ def test_late_arrivals_match_row_order(spark, sf001, tmp_path):
     got = {r.day: (r.late_rows, r.max_lateness_seconds) for r in result.collect()}
     assert got == expected
     assert all(isinstance(d, dt.date) for d in got)
+
+
+def test_sessions_merge_across_batches(spark, tmp_path):
+    """Later batches extend, bridge and leave alone stored sessions."""
+    t0 = dt.datetime(2020, 1, 1, 10, 0, 0)
+    schema = "post_id BIGINT, creation_date TIMESTAMP_NTZ, user_id BIGINT"
+
+    def m(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    batches = [
+        [(1, m(0), 7), (1, m(10), 7), (1, m(100), 7), (1, m(300), 7), (2, m(0), 8)],
+        # 65 is more than 30 minutes from 10 and 100: a session of its own for now;
+        # 330 repeats and extends 300; 31 is one minute past the gap for user 8
+        [(1, m(65), 7), (1, m(330), 7), (1, m(330), 7), (2, m(31), 8)],
+        # 40 and 70 bridge the three stored sessions 0-10, 65 and 100 into one
+        [(1, m(40), 7), (1, m(70), 7)],
+    ]
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    all_rows = []
+    for i, rows in enumerate(batches):
+        all_rows += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/chunk-{i:05d}")
+        got = comment_streams.commenter_sessions(spark, feed, spark.read.parquet(f"{feed}/chunk-00000").schema, out)
+        got = sorted((r.user_id, r.session_start, r.session_end, r.comments) for r in got.collect())
+        assert got == _brute_sessions(all_rows)
+    assert got == [(7, m(0), m(100), 6), (7, m(300), m(330), 3), (8, m(0), m(0), 1), (8, m(31), m(31), 1)]
+
+
+def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
+    out = []
+    for user in sorted({u for _, _, u in rows}):
+        times = sorted(t for _, t, u in rows if u == user)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > gap:
+                out.append((user, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        out.append((user, start, prev, n))
+    return sorted(out)
