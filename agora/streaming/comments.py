@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from agora.streaming.sinks import append_batch_once, file_stream, latest_by_key, read_batches, run_to_end
+from agora.streaming.sinks import (append_batch_once, complete_batch_ids, file_stream, latest_by_key, read_batches,
+                                   run_to_end)
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -122,13 +123,24 @@ SESSION_LOG_SCHEMA = "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end T
 RETIRED_LOG_SCHEMA = "user_id BIGINT, session_start TIMESTAMP_NTZ, written_by BIGINT"
 
 
-def _current_sessions(spark: SparkSession, sessions: str, retired: str, before: int | None = None) -> DataFrame:
-    """Sessions written by batches (below ``before``) and not retired since."""
-    rows = read_batches(spark, sessions, SESSION_LOG_SCHEMA)
-    gone = read_batches(spark, retired, RETIRED_LOG_SCHEMA)
+def _current_sessions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Sessions written by batches (below ``before``) and not retired since.
+
+    Reading starts from the newest complete snapshot taken below ``before``
+    and adds the log batches after it, so the rows read follow the number of
+    current sessions, not the length of the history.
+    """
+    snaps = [i for i in complete_batch_ids(spark, f"{out}/snapshots") if before is None or i < before]
+    rows = read_batches(spark, f"{out}/sessions", SESSION_LOG_SCHEMA)
+    gone = read_batches(spark, f"{out}/retired", RETIRED_LOG_SCHEMA)
     if before is not None:
         rows = rows.where(F.col("batch_id") < before)
         gone = gone.where(F.col("batch_id") < before)
+    if snaps:
+        base = spark.read.parquet(f"{out}/snapshots/batch_id={snaps[-1]}").select(
+            "user_id", "session_start", "session_end", "comments", F.col("written_by").alias("batch_id"))
+        rows = base.unionByName(rows.where(F.col("batch_id") > snaps[-1]))
+        gone = gone.where(F.col("batch_id") > snaps[-1])
     gone = gone.select("user_id", "session_start", F.col("written_by").alias("batch_id"))
     keys = ["user_id", "session_start", "batch_id"]
     match = F.expr(" AND ".join(f"r.{k} <=> g.{k}" for k in keys))
@@ -157,7 +169,7 @@ def _touched_sessions(current: DataFrame, events: DataFrame, gap_seconds: int) -
 
 
 def commenter_sessions(spark: SparkSession, feed: str, schema: StructType, out: str,
-                       gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+                       gap_seconds: int = SESSION_GAP_SECONDS, snapshot_every: int = 16) -> DataFrame:
     """Sessions per user split by gaps over ``gap_seconds`` (exactly the gap stays).
 
     The stored sessions are an append-only log plus a log of retired
@@ -166,15 +178,16 @@ def commenter_sessions(spark: SparkSession, feed: str, schema: StructType, out:
     and retires the ones it absorbed; all other sessions stay untouched.
     Stored sessions are more than a gap apart, so a session away from every
     new comment can never join a merged one, and merging is exact whatever
-    the arrival order.  The current sessions are the log minus the retired.
+    the arrival order.  The current sessions are the log minus the retired;
+    every ``snapshot_every`` batches they are also written whole as a
+    snapshot, from which later batches and readers start.
     """
     sessions, retired = f"{out}/sessions", f"{out}/retired"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = (batch.groupBy("user_id", F.col("creation_date").alias("s"))
                   .agg(F.count(F.lit(1)).alias("n")).withColumn("e", F.col("s")))
-        touched = _touched_sessions(_current_sessions(spark, sessions, retired, batch_id), events,
-                                    gap_seconds).persist()
+        touched = _touched_sessions(_current_sessions(spark, out, batch_id), events, gap_seconds).persist()
         prior = touched.select("user_id", F.col("session_start").alias("s"), F.col("session_end").alias("e"),
                                F.col("comments").alias("n"))
         merged = _merge_sessions(events.select("user_id", "s", "e", "n").unionByName(prior), gap_seconds)
@@ -182,10 +195,13 @@ def commenter_sessions(spark: SparkSession, feed: str, schema: StructType, out:
                           retired, batch_id)
         append_batch_once(merged, sessions, batch_id)
         touched.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            snapshot = _current_sessions(spark, out, batch_id + 1).withColumnRenamed("batch_id", "written_by")
+            append_batch_once(snapshot, f"{out}/snapshots", batch_id)
 
     stream = file_stream(spark, feed, schema).select("user_id", "creation_date")
     run_to_end(stream.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return _current_sessions(spark, sessions, retired).select("user_id", "session_start", "session_end", "comments")
+    return _current_sessions(spark, out).select("user_id", "session_start", "session_end", "comments")
 
 
 def late_arrivals(spark: SparkSession, feed: str, schema: StructType, out: str, chunk_rows: int = 65536) -> DataFrame:

@@ -79,8 +79,10 @@ def test_late_arrivals_match_row_order(spark, sf001, tmp_path):
     assert all(isinstance(d, dt.date) for d in got)
 
 
-def test_sessions_merge_across_batches(spark, tmp_path):
-    """Later batches extend, bridge and leave alone stored sessions."""
+@pytest.mark.parametrize("snapshot_every", [1, 2, 16])
+def test_sessions_merge_across_batches(spark, tmp_path, snapshot_every):
+    """Later batches extend, bridge and leave alone stored sessions, read
+    from snapshots taken every batch, every other batch, or not yet."""
     t0 = dt.datetime(2020, 1, 1, 10, 0, 0)
     schema = "post_id BIGINT, creation_date TIMESTAMP_NTZ, user_id BIGINT"
 
@@ -100,7 +102,8 @@ def test_sessions_merge_across_batches(spark, tmp_path):
     for i, rows in enumerate(batches):
         all_rows += rows
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/chunk-{i:05d}")
-        got = comment_streams.commenter_sessions(spark, feed, spark.read.parquet(f"{feed}/chunk-00000").schema, out)
+        got = comment_streams.commenter_sessions(spark, feed, spark.read.parquet(f"{feed}/chunk-00000").schema, out,
+                                                 snapshot_every=snapshot_every)
         got = sorted((r.user_id, r.session_start, r.session_end, r.comments) for r in got.collect())
         assert got == _brute_sessions(all_rows)
     assert got == [(7, m(0), m(100), 6), (7, m(300), m(330), 3), (8, m(0), m(0), 1), (8, m(31), m(31), 1)]
@@ -119,3 +122,11 @@ def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
             prev, n = t, n + 1
         out.append((user, start, prev, n))
     return sorted(out)
+
+
+def test_sessions_from_snapshot_equal_batch(spark, sf001, tmp_path):
+    """A snapshot at the third batch; the restart then reads from it."""
+    result = _run_in_two_parts(spark, sf001, "comments", tmp_path,
+                               lambda f, s, o: comment_streams.commenter_sessions(spark, f, s, o, snapshot_every=3))
+    assert_same(result, sf001, comment_streams.COMMENTER_SESSIONS_SQL)
+    assert (tmp_path / "out" / "snapshots" / "batch_id=2" / "_SUCCESS").exists()
