@@ -1,9 +1,9 @@
 """A stored table kept current by merging batches into it (merge on read).
 
 Every merged batch is written once to its own folder ``batch=<name>``
-together with a commit sequence number; a batch whose folder is complete
-(``_SUCCESS``) is never written again, which both records merged batches
-and makes a repeated merge a no-op.  Writing a batch costs only the batch;
+together with a commit sequence number, published whole by one rename
+(``write_once``); a batch whose folder exists is never written again,
+which both records merged batches and makes a repeated merge a no-op.  Writing a batch costs only the batch;
 the current table is derived by a keyed aggregation over all batches (the
 rule belongs to the caller: add weights, keep the newest version, ...).
 ``compact`` folds the batches into one base batch so that reads stay
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.session import path_exists
+from agora.session import path_exists, write_once
 
 
 class BatchStore:
@@ -48,7 +48,7 @@ class BatchStore:
         if self.has(name):
             return
         seq = len(self.batches())
-        df.withColumn("_seq", F.lit(seq).cast("bigint")).write.mode("append").parquet(f"{self.path}/batch={name}")
+        write_once(df.withColumn("_seq", F.lit(seq).cast("bigint")), f"{self.path}/batch={name}")
 
     def rows(self) -> DataFrame | None:
         """Rows of the complete batches from the latest base on, with ``_seq``.

@@ -46,6 +46,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence test through the Hadoop file system of ``path`` (any scheme)."""
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_once(df: DataFrame, target: str) -> bool:
+    """Write ``df`` as the Parquet folder ``target`` unless it already exists.
+
+    The rows are written to a fresh hidden folder beside ``target`` (names
+    starting with ``_`` are skipped by Spark's readers) and published by one
+    rename, so a folder at ``target`` is always complete: a retry after a
+    failed or interrupted write starts a new hidden folder instead of adding
+    to a partial one.  Returns whether this call published the folder.
+    """
+    spark = df.sparkSession
+    dst, fs = _fs_path(spark, target.rstrip("/"))
+    if fs.exists(dst):
+        return False
+    staging = f"{dst.getParent().toString()}/_staging/{dst.getName()}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    src, _ = _fs_path(spark, staging)
+    if fs.exists(dst):
+        return False
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {staging} as {target}")
+    return True

@@ -130,3 +130,13 @@ def test_sessions_from_snapshot_equal_batch(spark, sf001, tmp_path):
                                lambda f, s, o: comment_streams.commenter_sessions(spark, f, s, o, snapshot_every=3))
     assert_same(result, sf001, comment_streams.COMMENTER_SESSIONS_SQL)
     assert (tmp_path / "out" / "snapshots" / "batch_id=2" / "_SUCCESS").exists()
+
+
+def test_write_once_publishes_whole_folders(spark, tmp_path):
+    from agora.session import write_once
+    target = str(tmp_path / "table" / "batch_id=0")
+    # a partial folder left by an interrupted write (made up for the test) sits in staging, unseen by readers
+    spark.range(3).write.parquet(str(tmp_path / "table" / "_staging" / "batch_id=0-interrupted"))
+    assert write_once(spark.range(5), target)
+    assert not write_once(spark.range(7), target)
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 5
