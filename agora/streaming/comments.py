@@ -211,14 +211,15 @@ def late_arrivals(spark: SparkSession, feed: str, schema: StructType, out: str,
     Arrival order is (batch, file path, row index).  Each batch computes a
     running maximum of earlier creation dates in two levels, per chunk of
     rows and then across the few chunk maxima, seeded with the maximum of
-    all earlier batches, so no task ever orders a whole batch.
+    all earlier batches, so no task ever orders a whole batch.  Each batch
+    stores that running maximum, so the next one reads a single value.
     """
     table = f"{out}/late"
     seen_table = f"{out}/seen"
 
     def measure(batch: DataFrame, batch_id: int) -> None:
-        prev = read_batches(spark, seen_table, "max_seen TIMESTAMP_NTZ").where(F.col("batch_id") < batch_id)
-        prev_max = prev.agg(F.max("max_seen")).collect()[0][0]
+        earlier = [i for i in complete_batch_ids(spark, seen_table) if i < batch_id]
+        prev_max = spark.read.parquet(f"{seen_table}/batch_id={earlier[-1]}").scalar() if earlier else None
         rows = batch.select("creation_date", "file_path", "row_index",
                             F.floor(F.col("row_index") / chunk_rows).alias("chunk"))
         chunk_max = rows.groupBy("file_path", "chunk").agg(F.max("creation_date").alias("cmax"))
@@ -233,7 +234,8 @@ def late_arrivals(spark: SparkSession, feed: str, schema: StructType, out: str,
         per_day = (measured.where(F.col("late") > 0).groupBy("day")
                    .agg(F.count(F.lit(1)).alias("late_rows"), F.max("late").cast("bigint").alias("max_lateness_seconds")))
         append_batch_once(per_day, table, batch_id)
-        append_batch_once(batch.agg(F.max("creation_date").alias("max_seen")), seen_table, batch_id)
+        seen = batch.agg(F.greatest(F.max("creation_date"), F.lit(prev_max).cast("timestamp_ntz")).alias("max_seen"))
+        append_batch_once(seen, seen_table, batch_id)
 
     stream = file_stream(spark, feed, schema)
     run_to_end(stream.writeStream.foreachBatch(measure), f"{out}/checkpoint")
