@@ -1,4 +1,4 @@
-"""Graph algorithms against small in-memory reference implementations."""
+"""Graph algorithms against small in-memory plain-Python implementations."""
 
 from __future__ import annotations
 
