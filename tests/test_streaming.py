@@ -140,3 +140,31 @@ def test_write_once_publishes_whole_folders(spark, tmp_path):
     assert write_once(spark.range(5), target)
     assert not write_once(spark.range(7), target)
     assert spark.read.parquet(str(tmp_path / "table")).count() == 5
+
+
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_sessions_random_batches_match_brute_force(spark, tmp_path, seed):
+    """Random comment times (made up for the test) for a few users, clustered so
+    that gaps fall on both sides of 30 minutes, fed in random batches."""
+    import random
+    rng = random.Random(seed)
+    t0 = dt.datetime(2021, 3, 1, 8, 0, 0)
+    rows = []
+    for _ in range(60):
+        user = rng.choice([1, 2, 3, -1])
+        minute = rng.choice([rng.randint(0, 600), rng.randint(0, 40) * 15])
+        rows.append((rng.randint(1, 5), t0 + dt.timedelta(minutes=minute, seconds=rng.choice([0, 0, 30])), user))
+    rows += rows[:5]                                  # repeated rows count
+    rng.shuffle(rows)
+    cuts = sorted(rng.sample(range(1, len(rows)), 4))
+    parts = [rows[a:b] for a, b in zip([0] + cuts, cuts + [len(rows)])]
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    schema = "post_id BIGINT, creation_date TIMESTAMP_NTZ, user_id BIGINT"
+    seen = []
+    for i, part in enumerate(parts):
+        seen += part
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{feed}/chunk-{i:05d}")
+        got = comment_streams.commenter_sessions(spark, feed, spark.read.parquet(f"{feed}/chunk-00000").schema, out,
+                                                 snapshot_every=1 + seed % 3)
+        assert sorted((r.user_id, r.session_start, r.session_end, r.comments) for r in got.collect()) \
+            == _brute_sessions(seen)
