@@ -299,3 +299,11 @@ def comment_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def badge_award_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return badge_ops.badge_award_streaks(T.badges(spark, tables_dir))
+
+
+def post_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_ops.post_activity_span(T.posts(spark, tables_dir))
+
+
+def comment_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.comment_hour_profile(T.comments(spark, tables_dir))

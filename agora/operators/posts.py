@@ -109,3 +109,34 @@ SELECT post_type_id, COUNT(*) AS posts,
        COUNT(*) FILTER (WHERE delay >= 0 AND delay <= 86400) AS replied_within_day
 FROM p GROUP BY post_type_id
 """
+
+
+def post_activity_span(posts: DataFrame) -> DataFrame:
+    """How long posts of each type stay active: exact p50, p90 and p99 of the
+    whole days from creation_date to last_activity_date (floor of elapsed
+    seconds / 86400), over posts with both times.
+
+    Uses the histogram percentiles above: one row per (type, day count)
+    reaches the window, bounded by the data's time span.
+    """
+    dated = posts.where(F.col("creation_date").isNotNull() & F.col("last_activity_date").isNotNull())
+    days = F.floor(F.timestamp_diff("SECOND", F.col("creation_date"), F.col("last_activity_date")) / 86400)
+    q = exact_percentiles(dated.select("post_type_id", days.cast("bigint").alias("days")), "post_type_id", "days")
+    return q.select("post_type_id", F.col("n").alias("posts"), F.col("p50").alias("p50_days"),
+                    F.col("p90").alias("p90_days"), F.col("p99").alias("p99_days"))
+
+
+POST_ACTIVITY_SPAN_SQL = """
+WITH d AS (SELECT post_type_id,
+                  CAST(floor((epoch(last_activity_date) - epoch(creation_date)) / 86400) AS BIGINT) AS days
+           FROM posts WHERE creation_date IS NOT NULL AND last_activity_date IS NOT NULL),
+h AS (SELECT post_type_id, days, COUNT(*) AS c FROM d GROUP BY ALL),
+r AS (SELECT post_type_id, days,
+             SUM(c) OVER (PARTITION BY post_type_id ORDER BY days) AS cum,
+             SUM(c) OVER (PARTITION BY post_type_id) AS n FROM h)
+SELECT post_type_id, CAST(MAX(n) AS BIGINT) AS posts,
+       MIN(days) FILTER (WHERE cum >= 0.5 * n) AS p50_days,
+       MIN(days) FILTER (WHERE cum >= 0.9 * n) AS p90_days,
+       MIN(days) FILTER (WHERE cum >= 0.99 * n) AS p99_days
+FROM r GROUP BY post_type_id
+"""

@@ -255,3 +255,26 @@ SELECT CAST(date_trunc('week', creation_date) AS DATE) AS week,
        COUNT(DISTINCT user_id) FILTER (WHERE user_id >= 1) AS commenters, COUNT(*) AS comments
 FROM comments GROUP BY 1
 """
+
+
+def comment_hour_profile(comments: DataFrame) -> DataFrame:
+    """Weekly rhythm of commenting: per ISO weekday (1 Monday .. 7 Sunday) and
+    hour of creation_date, all comments rows and distinct commenters with
+    user_id >= 1.  Undated rows are skipped.
+
+    Rows are first reduced to (slot, user) counts on the map side, so a
+    prolific user adds one row per slot, not one per comment.
+    """
+    dated = comments.where(F.col("creation_date").isNotNull())
+    slot = [(F.weekday("creation_date") + 1).alias("weekday"), F.hour("creation_date").alias("hour")]
+    per_user = dated.groupBy(*slot, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("weekday", "hour").agg(
+        F.sum("n").cast("bigint").alias("comments"),
+        F.count(F.when(F.col("user_id") >= 1, 1)).alias("commenters"))
+
+
+COMMENT_HOUR_PROFILE_SQL = """
+SELECT CAST(isodow(creation_date) AS INTEGER) AS weekday, CAST(hour(creation_date) AS INTEGER) AS hour,
+       COUNT(*) AS comments, COUNT(DISTINCT user_id) FILTER (WHERE user_id >= 1) AS commenters
+FROM comments WHERE creation_date IS NOT NULL GROUP BY ALL
+"""

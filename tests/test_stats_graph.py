@@ -28,6 +28,7 @@ CASES = [
     (jobs.comment_graph_edges_by_year, graph.COMMENT_EDGES_BY_YEAR_SQL),
     (jobs.comment_graph_degree_distribution, graph.DEGREE_DISTRIBUTION_SQL),
     (jobs.weekly_active_commenters, stats.WEEKLY_ACTIVE_COMMENTERS_SQL),
+    (jobs.comment_hour_profile, stats.COMMENT_HOUR_PROFILE_SQL),
 ]
 
 

@@ -37,6 +37,7 @@ CASES = [
     (jobs.post_body_word_counts, text.POST_BODY_WORD_COUNTS_SQL),
     (jobs.comment_reply_latency, posts.COMMENT_REPLY_LATENCY_SQL),
     (jobs.badge_award_streaks, badges.BADGE_AWARD_STREAKS_SQL),
+    (jobs.post_activity_span, posts.POST_ACTIVITY_SPAN_SQL),
 ]
 
 
