@@ -123,12 +123,22 @@ SESSION_LOG_SCHEMA = "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end T
 RETIRED_LOG_SCHEMA = "user_id BIGINT, session_start TIMESTAMP_NTZ, written_by BIGINT"
 
 
-def _current_sessions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """Sessions written by batches (below ``before``) and not retired since.
+def _ntz(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _current_sessions(spark: SparkSession, out: str, before: int | None = None,
+                      ends_from: Column | None = None, starts_to: Column | None = None) -> DataFrame:
+    """Sessions written by batches (below ``before``) and not retired since,
+    optionally only those ending at or after ``ends_from`` and starting at
+    or before ``starts_to``.
 
     Reading starts from the newest complete snapshot taken below ``before``
     and adds the log batches after it, so the rows read follow the number of
-    current sessions, not the length of the history.
+    current sessions, not the length of the history.  The time bounds are
+    plain filters that reach the Parquet scans; snapshots are sorted by
+    session end, so row groups and files outside the bounds are skipped.
     """
     snaps = [i for i in complete_batch_ids(spark, f"{out}/snapshots") if before is None or i < before]
     rows = read_batches(spark, f"{out}/sessions", SESSION_LOG_SCHEMA)
@@ -141,6 +151,11 @@ def _current_sessions(spark: SparkSession, out: str, before: int | None = None)
             "user_id", "session_start", "session_end", "comments", F.col("written_by").alias("batch_id"))
         rows = base.unionByName(rows.where(F.col("batch_id") > snaps[-1]))
         gone = gone.where(F.col("batch_id") > snaps[-1])
+    if ends_from is not None:
+        rows = rows.where(F.col("session_end") >= ends_from)
+    if starts_to is not None:
+        rows = rows.where(F.col("session_start") <= starts_to)
+        gone = gone.where(F.col("session_start") <= starts_to)
     gone = gone.select("user_id", "session_start", F.col("written_by").alias("batch_id"))
     keys = ["user_id", "session_start", "batch_id"]
     match = F.expr(" AND ".join(f"r.{k} <=> g.{k}" for k in keys))
@@ -180,14 +195,24 @@ def commenter_sessions(spark: SparkSession, feed: str, schema: StructType, out:
     new comment can never join a merged one, and merging is exact whatever
     the arrival order.  The current sessions are the log minus the retired;
     every ``snapshot_every`` batches they are also written whole as a
-    snapshot, from which later batches and readers start.
+    snapshot, sorted by session end, from which later batches and readers
+    start.  A batch reads only stored sessions that end after its earliest
+    comment minus the gap and start before its latest plus the gap, so
+    when comments arrive roughly in time order the old history is skipped
+    at the scan; out-of-order arrival only widens what is read.
     """
     sessions, retired = f"{out}/sessions", f"{out}/retired"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = (batch.groupBy("user_id", F.col("creation_date").alias("s"))
                   .agg(F.count(F.lit(1)).alias("n")).withColumn("e", F.col("s")))
-        touched = _touched_sessions(_current_sessions(spark, out, batch_id), events, gap_seconds).persist()
+        first, last = batch.agg(F.min("creation_date"), F.max("creation_date")).first()
+        if first is None:
+            current = _current_sessions(spark, out, batch_id)
+        else:
+            gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+            current = _current_sessions(spark, out, batch_id, _ntz(first) - gap, _ntz(last) + gap)
+        touched = _touched_sessions(current, events, gap_seconds).persist()
         prior = touched.select("user_id", F.col("session_start").alias("s"), F.col("session_end").alias("e"),
                                F.col("comments").alias("n"))
         merged = _merge_sessions(events.select("user_id", "s", "e", "n").unionByName(prior), gap_seconds)
@@ -196,7 +221,8 @@ def commenter_sessions(spark: SparkSession, feed: str, schema: StructType, out:
         append_batch_once(merged, sessions, batch_id)
         touched.unpersist()
         if (batch_id + 1) % snapshot_every == 0:
-            snapshot = _current_sessions(spark, out, batch_id + 1).withColumnRenamed("batch_id", "written_by")
+            snapshot = (_current_sessions(spark, out, batch_id + 1).withColumnRenamed("batch_id", "written_by")
+                        .orderBy("session_end"))
             append_batch_once(snapshot, f"{out}/snapshots", batch_id)
 
     stream = file_stream(spark, feed, schema).select("user_id", "creation_date")
