@@ -79,3 +79,15 @@ def test_one_third_of_rows_on_one_key(spark, sf001):
     assert sum(edges.values()) == sum(before.values()) + n // 2
     top = graph.top_commenters(graph.comment_edges(skewed, p), 1).collect()[0]
     assert top.comment_user_id == 5
+
+
+def test_cluster_session_needs_shared_checkpoint_folder():
+    """Outside local mode an unset spark.checkpoint.dir is an error, never a local folder."""
+    import types
+
+    from agora.session import work_root
+
+    fake = types.SimpleNamespace(conf=types.SimpleNamespace(get=lambda key, default=None: default),
+                                 sparkContext=types.SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(fake)
