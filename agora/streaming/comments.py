@@ -37,12 +37,18 @@ def hourly_comment_counts(spark: SparkSession, feed: str, schema: StructType, ou
 def distinct_comments(spark: SparkSession, feed: str, schema: StructType, out: str) -> DataFrame:
     """Each distinct comments row once, however far apart its repeats arrive.
 
-    Streaming deduplication on all five columns keeps every seen row's key
-    in the state store (use the RocksDB provider for large state); each
-    batch appends only first occurrences.
+    Streaming deduplication keeps one key per distinct row in the state
+    store (use the RocksDB provider for large state); each batch appends
+    only first occurrences.  The key is the SHA-256 of the row's JSON form
+    (timestamps as full-precision text, strings escaped, so distinct rows
+    have distinct forms): 32 bytes of state per row instead of the whole
+    row with its text, and a collision is out of reach (about n^2 / 2^257).
     """
     cols = ["post_id", "score", "text", "creation_date", "user_id"]
-    rows = file_stream(spark, feed, schema).select(*cols).dropDuplicates(cols)
+    form = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) if c == "creation_date" else F.col(c)
+                                for c in cols]))
+    rows = (file_stream(spark, feed, schema).select(*cols).withColumn("row_key", F.sha2(form, 256))
+            .dropDuplicates(["row_key"]).drop("row_key"))
     table = f"{out}/distinct"
     run_to_end(rows.writeStream.outputMode("append")
                .foreachBatch(lambda df, bid: append_batch_once(df, table, bid)), f"{out}/checkpoint")

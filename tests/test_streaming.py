@@ -168,3 +168,27 @@ def test_sessions_random_batches_match_brute_force(spark, tmp_path, seed):
                                                  snapshot_every=1 + seed % 3)
         assert sorted((r.user_id, r.session_start, r.session_end, r.comments) for r in got.collect()) \
             == _brute_sessions(seen)
+
+
+def test_dedup_keeps_rows_that_differ_only_subtly(spark, tmp_path):
+    """Made-up rows that differ by a null, a microsecond or quoting stay
+    distinct; exact repeats in later batches are dropped."""
+    t = dt.datetime(2020, 5, 5, 10, 0, 0)
+    schema = "post_id BIGINT, score INT, text STRING, creation_date TIMESTAMP_NTZ, user_id BIGINT"
+    distinct = [
+        (1, 0, "a", t, 5), (1, 0, "a", t, None), (1, None, "a", t, 5), (1, 0, None, t, 5),
+        (1, 0, "a", t + dt.timedelta(microseconds=1), 5), (1, 0, "a", t + dt.timedelta(milliseconds=1), 5),
+        (1, 0, 'a","score":1', t, 5), (1, 0, "a\\", t, 5), (1, 0, "", t, 5), (1, 0, "NULL", t, 5),
+        (1, 0, "\u00fc \U0001F600", t, 5),
+        (1, 0, "u\u0308 \U0001F600", t, 5),         # decomposed accent: a different string
+        (None, None, None, None, None),
+    ]
+    batches = [distinct[:7], distinct[7:] + distinct[:3], distinct[3:] + distinct[:1]]
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/chunk-{i:05d}")
+    got = comment_streams.distinct_comments(spark, feed, spark.read.parquet(f"{feed}/chunk-00000").schema, out)
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(distinct, key=key)
