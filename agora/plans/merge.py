@@ -3,6 +3,9 @@
 Merging appends the batch to a ``BatchStore`` (cost: the batch); reading
 derives the current table with one keyed aggregation, shuffled by key and
 partially aggregated on the map side.  Neither side is ever broadcast.
+Once ``compact_every`` batches follow the latest base, a merge also writes
+the current table as a new base, so a read folds at most that many
+batches and each merge pays about 1/``compact_every`` of a rewrite.
 """
 
 from __future__ import annotations
@@ -25,13 +28,16 @@ def current_edge_weights(store: BatchStore) -> DataFrame:
             .select("comment_user_id", "number_of_comments", "post_user_id"))
 
 
-def merge_edge_weights(store: BatchStore, batch_edges: DataFrame, batch_id: str) -> DataFrame:
+def merge_edge_weights(store: BatchStore, batch_edges: DataFrame, batch_id: str,
+                       compact_every: int = 8) -> DataFrame:
     """Merge a batch's edges: weights of existing pairs add, new pairs appear.
 
     A batch id already merged is skipped, so repeating a completed merge
     changes nothing.
     """
     store.append(batch_edges.select("comment_user_id", "number_of_comments", "post_user_id"), batch_id)
+    if store.batches_since_base() >= compact_every:
+        store.compact(current_edge_weights(store))
     return current_edge_weights(store)
 
 
@@ -45,10 +51,12 @@ def current_latest(store: BatchStore, key: str = "id", version_col: str = "last_
 
 
 def upsert_latest(store: BatchStore, batch: DataFrame, batch_id: str, key: str = "id",
-                  version_col: str = "last_activity_date") -> DataFrame:
+                  version_col: str = "last_activity_date", compact_every: int = 8) -> DataFrame:
     """Merge ``batch`` by ``key``: a batch row replaces the stored row when its
     ``version_col`` is not earlier, new keys are inserted, nothing is deleted.
     Re-merging the same batch gives the same table; a batch id already merged
     is skipped."""
     store.append(batch, batch_id)
+    if store.batches_since_base() >= compact_every:
+        store.compact(current_latest(store, key, version_col))
     return current_latest(store, key, version_col)

@@ -7,7 +7,8 @@ which both records merged batches and makes a repeated merge a no-op.  Writing a
 the current table is derived by a keyed aggregation over all batches (the
 rule belongs to the caller: add weights, keep the newest version, ...).
 ``compact`` folds the batches into one base batch so that reads stay
-cheap after many merges.
+cheap after many merges; the merges in ``plans.merge`` call it themselves
+once enough batches have piled up.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ class BatchStore:
                 names.append(name[len("batch="):])
         return names
 
+    def batches_since_base(self) -> int:
+        """Complete batches merged after the latest base (all of them if none)."""
+        names = self.batches()
+        bases = [int(n[len("base-"):]) for n in names if n.startswith("base-")]
+        return len(names) - (max(bases) + 1 if bases else 0)
+
     def has(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path}/batch={name}/_SUCCESS")
 

@@ -44,3 +44,29 @@ def test_compaction_keeps_the_table(spark, sf001, tmp_path):
     store.compact(current_edge_weights(store))
     merge_edge_weights(store, comment_edges(c.limit(0), p), "empty")
     assert_same(current_edge_weights(store), sf001, COMMENT_EDGES_SQL)
+
+
+def test_merges_compact_on_their_own(spark, sf001, tmp_path):
+    c, p = comments(spark, sf001), posts(spark, sf001)
+    store = BatchStore(spark, str(tmp_path / "edges"))
+    parts = c.randomSplit([1.0] * 5, seed=9)
+    for i, part in enumerate(parts):
+        merged = merge_edge_weights(store, comment_edges(part, p), f"part-{i}", compact_every=2)
+    assert any(n.startswith("base-") for n in store.batches())
+    assert store.batches_since_base() < 2
+    assert_same(merged, sf001, COMMENT_EDGES_SQL)
+    again = merge_edge_weights(store, comment_edges(parts[4], p), "part-4", compact_every=2)
+    assert_same(again, sf001, COMMENT_EDGES_SQL)
+
+
+def test_upserts_compact_on_their_own(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "posts"))
+    schema = "id INT, score INT, d STRING"
+    versions = [[(1, 1, "2020-01-01"), (2, 1, "2020-01-01")], [(1, 2, "2020-01-02")], [(2, 3, "2020-01-03")],
+                [(1, 9, "2019-12-31"), (3, 4, "2020-01-01")], [(2, 5, "2020-01-03")]]
+    for i, rows in enumerate(versions):
+        batch = spark.createDataFrame(rows, schema).withColumn("d", F.to_timestamp_ntz("d"))
+        got = upsert_latest(store, batch, f"v{i}", version_col="d", compact_every=2)
+    assert any(n.startswith("base-") for n in store.batches())
+    # id 1: the 2020-01-02 row beats the older 2019 row merged later; id 2: equal versions, later batch wins
+    assert sorted((r.id, r.score) for r in got.collect()) == [(1, 2), (2, 5), (3, 4)]
