@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.arrays import with_computed
 from agora.functions.text import body_words
+from agora.session import cut_lineage
 
 
 def post_body_word_counts(posts: DataFrame) -> DataFrame:
@@ -45,32 +46,53 @@ def near_duplicate_questions(posts: DataFrame, min_similarity: float = 0.8,
                              bands: int = 20, rows_per_band: int = 5) -> DataFrame:
     """Question pairs whose shingle sets have Jaccard index >= ``min_similarity``.
 
+    Shingle sets are built once and checkpointed, since every later step
+    reads them.  Questions with identical shingle sets are collapsed to one
+    representative per distinct set (keyed by a SHA-256 of the sorted set),
+    so a flood of copies costs one signature and one scoring, not one per
+    pair and band; their member pairs are listed at the end, at similarity
+    1.0 within a set and at the set pair's similarity across two sets.
+
     Locality-sensitive hashing with one-permutation MinHash: every shingle
     is hashed once (xxhash64) into one of ``bands * rows_per_band`` bins and
     each bin keeps its minimum, which is a grouped ``min`` that Spark
     combines on the map side.  A band's signature hashes its few bins.
-    Questions sharing any band signature are candidates, and each
-    candidate's exact Jaccard index is computed from the shingle sets, so
-    reported similarities are exact.  With 20 bands of 5, a pair at 0.9
-    becomes a candidate with probability about 1 - 2e-8, one at 0.7 with
-    about 0.97.
+    Sets sharing any band signature are candidates, and each candidate's
+    exact Jaccard index is computed from the shingle sets, so reported
+    similarities are exact.  With 20 bands of 5, a pair at 0.9 becomes a
+    candidate with probability about 1 - 2e-8, one at 0.7 with about 0.97.
     """
     k = bands * rows_per_band
     sh = question_shingles(posts).where(F.size("sh") > 0)
+    keyed = cut_lineage(sh.select("id", "sh", F.sha2(F.array_join(F.array_sort("sh"), "|"), 256).alias("set_key")))
+    reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("sh", "id").alias("sh"))
     h = F.xxhash64(F.col("s"))
-    bins = (sh.select("id", F.explode("sh").alias("s"))
-            .groupBy("id", F.pmod(h, F.lit(k)).alias("bin"))
+    bins = (reps.select("rep", F.explode("sh").alias("s"))
+            .groupBy("rep", F.pmod(h, F.lit(k)).alias("bin"))
             .agg(F.min(h).alias("m")))
-    buckets = (bins.groupBy("id", F.floor(F.col("bin") / rows_per_band).alias("band"))
+    buckets = (bins.groupBy("rep", F.floor(F.col("bin") / rows_per_band).alias("band"))
                .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("sig")))
     a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig"))
-                         & (F.col("a.id") < F.col("b.id")))
-                  .select(F.col("a.id").alias("post_a"), F.col("b.id").alias("post_b"))
+                         & (F.col("a.rep") < F.col("b.rep")))
+                  .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b"))
                   .distinct())
-    sa = sh.select(F.col("id").alias("post_a"), F.col("sh").alias("sa"))
-    sb = sh.select(F.col("id").alias("post_b"), F.col("sh").alias("sb"))
-    scored = (candidates.join(sa, "post_a").join(sb, "post_b")
-              .select(F.col("post_a").cast("bigint").alias("post_a"), F.col("post_b").cast("bigint").alias("post_b"),
-                      (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity")))
-    return scored.where(F.col("similarity") >= min_similarity)
+    sa = reps.select(F.col("rep").alias("rep_a"), F.col("sh").alias("sa"))
+    sb = reps.select(F.col("rep").alias("rep_b"), F.col("sh").alias("sb"))
+    similar = (candidates.join(sa, "rep_a").join(sb, "rep_b")
+               .select("rep_a", "rep_b",
+                       (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
+               .where(F.col("similarity") >= min_similarity))
+    members = keyed.join(reps.select("set_key", "rep"), "set_key").select("rep", "id")
+    ma = members.select(F.col("rep").alias("rep_a"), F.col("id").alias("id_a"))
+    mb = members.select(F.col("rep").alias("rep_b"), F.col("id").alias("id_b"))
+    across = (similar.join(ma, "rep_a").join(mb, "rep_b")
+              .select(F.least("id_a", "id_b").alias("post_a"), F.greatest("id_a", "id_b").alias("post_b"),
+                      "similarity"))
+    x, y = members.alias("x"), members.alias("y")
+    within = (x.join(y, (F.col("x.rep") == F.col("y.rep")) & (F.col("x.id") < F.col("y.id")))
+              .select(F.col("x.id").alias("post_a"), F.col("y.id").alias("post_b"),
+                      F.lit(1.0).alias("similarity")))
+    return (across.unionByName(within)
+            .select(F.col("post_a").cast("bigint").alias("post_a"), F.col("post_b").cast("bigint").alias("post_b"),
+                    "similarity"))

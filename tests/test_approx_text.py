@@ -10,7 +10,7 @@ import pytest
 from compare import duckdb_rows
 from conftest import data_root
 from agora import jobs
-from agora.operators import stats, tags
+from agora.operators import stats, tags, text
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -98,3 +98,19 @@ def test_entropy_bounds(spark, sf001):
     import math
     assert 0 <= h <= math.log2(authors) + 1e-9
     assert stats.QUESTION == 1
+
+
+def test_near_duplicates_with_many_identical_copies(spark):
+    """Made-up questions: twelve identical copies, one near copy of them, one unrelated."""
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, 1, "same title", f"<p>{words}</p>") for i in range(1, 13)]
+    rows.append((20, 1, "same title", f"<p>{words} extra</p>"))
+    rows.append((30, 1, "other", "<p>" + " ".join(f"z{i}" for i in range(40)) + "</p>"))
+    rows.append((40, 2, None, f"<p>{words}</p>"))                     # an answer: not a question
+    posts = spark.createDataFrame(rows, "id BIGINT, post_type_id INT, title STRING, body STRING")
+    got = {(r.post_a, r.post_b): r.similarity for r in text.near_duplicate_questions(posts).collect()}
+    same = {(a, b) for a in range(1, 13) for b in range(a + 1, 13)}
+    near = {(a, 20) for a in range(1, 13)}
+    assert set(got) == same | near
+    assert all(got[p] == 1.0 for p in same)
+    assert all(got[p] == pytest.approx(40 / 41) for p in near)      # 40 shared shingles of 41
