@@ -2,7 +2,9 @@
 
 Each round is a join of the edge table with the current per-vertex state
 followed by a grouped aggregation, so work is spread by vertex id and a
-hub is handled by partial aggregation and adaptive skew splitting.  State
+hub is handled by partial aggregation and adaptive skew splitting.  A
+round writes each vertex's new value together with a changed flag, so
+testing for the fixed point is a filtered read, not another join.  State
 is checkpointed to the shared work folder every few rounds, which keeps
 plans short and lets a lost executor recover from the last checkpoint.
 Loops run until the state stops changing; no round count caps the result.
@@ -54,13 +56,14 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         rounds += 1
         nb = (adj.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("c")), "dst")
               .groupBy(F.col("src").alias("id")).agg(F.min("c").alias("m")))
-        step = labels.join(nb, "id", "left").select("id", F.least("comp", F.coalesce("m", "comp")).alias("comp"))
+        step = labels.join(nb, "id", "left").select(
+            "id", F.least("comp", F.coalesce("m", "comp")).alias("comp"), F.col("comp").alias("old"))
         parent = step.select(F.col("id").alias("comp"), F.col("comp").alias("pc"))
-        jumped = step.join(parent, "comp", "left").select("id", F.least("comp", F.coalesce("pc", "comp")).alias("comp"))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("comp", "old"), "id")
-                   .where(F.col("comp") != F.col("old")).limit(1).count())
-        labels = jumped
+        jumped = (step.join(parent, "comp", "left")
+                  .select("id", F.least("comp", F.coalesce("pc", "comp")).alias("comp"), "old"))
+        jumped = cut_lineage(jumped.select("id", "comp", (F.col("comp") != F.col("old")).alias("changed")))
+        changed = jumped.where("changed").limit(1).count()
+        labels = jumped.select("id", "comp")
         if changed == 0:
             break
     adj.unpersist()
@@ -191,11 +194,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
               .groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("k")))
         h = (nb.withColumn("atleast", F.sum("k").over(w))
              .groupBy("id").agg(F.max(F.least(F.col("atleast"), F.col("c"))).cast("int").alias("h")))
+        lowered = F.least("core", F.coalesce("h", F.lit(0)))
         new = cut_lineage(core.join(h, "id", "left")
-                          .select("id", F.least("core", F.coalesce("h", F.lit(0))).alias("core")))
-        changed = (new.join(core.withColumnRenamed("core", "old"), "id")
-                   .where(F.col("core") != F.col("old")).limit(1).count())
-        core = new
+                          .select("id", lowered.alias("core"), (lowered != F.col("core")).alias("changed")))
+        changed = new.where("changed").limit(1).count()
+        core = new.select("id", "core")
         if changed == 0:
             break
     adj.unpersist()
@@ -219,11 +222,11 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1
         votes = (adj.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("l")), "dst")
                  .groupBy(F.col("src").alias("id"), "l").agg(F.sum("w").alias("sw")))
         best = votes.groupBy("id").agg(F.max_by("l", F.struct("sw", -F.col("l"))).alias("nl"))
+        chosen = F.coalesce("nl", "label")
         new = cut_lineage(labels.join(best, "id", "left")
-                          .select("id", F.coalesce("nl", "label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+                          .select("id", chosen.alias("label"), (chosen != F.col("label")).alias("changed")))
+        changed = new.where("changed").limit(1).count()
+        labels = new.select("id", "label")
         if changed == 0:
             break
     adj.unpersist()
