@@ -30,14 +30,14 @@ class BatchStore:
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def batches(self) -> list[str]:
-        """Names of the complete batches."""
+        """Names of the batches (a batch folder exists only once complete)."""
         root, fs = self._fs()
         if not fs.exists(root):
             return []
         names = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if name.startswith("batch=") and status.isDirectory():
                 names.append(name[len("batch="):])
         return names
 
@@ -48,7 +48,7 @@ class BatchStore:
         return len(names) - (max(bases) + 1 if bases else 0)
 
     def has(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path}/batch={name}/_SUCCESS")
+        return path_exists(self.spark, f"{self.path}/batch={name}")
 
     def append(self, df: DataFrame, name: str) -> None:
         """Write ``df`` as batch ``name`` unless that batch is already complete."""
