@@ -60,14 +60,17 @@ class BatchStore:
     def rows(self) -> DataFrame | None:
         """Rows of the complete batches from the latest base on, with ``_seq``.
 
-        The store folder is read as one dataset; a batch that never
-        committed has no visible data files, so it contributes nothing.
+        The store folder is read as one dataset: a batch appears there only
+        once published whole, and unfinished writes stay in the hidden
+        staging folder, which readers skip.
         """
-        if not self.batches():
+        names = self.batches()
+        if not names:
             return None
+        # a base is named after the batch count when it was written, which is also its sequence number
+        bases = [int(n[len("base-"):]) for n in names if n.startswith("base-")]
+        floor = max(bases) if bases else 0
         rows = self.spark.read.parquet(self.path)
-        is_base = F.col("batch").cast("string").startswith("base-")
-        floor = rows.where(is_base).agg(F.coalesce(F.max("_seq"), F.lit(0))).scalar()
         return rows.where(F.col("_seq") >= floor).drop("batch")
 
     def compact(self, current: DataFrame) -> None:
