@@ -21,7 +21,8 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("job", [jobs.comment_graph_edges, jobs.top_comment_recipients, jobs.avg_text_length,
-                                 jobs.forum_statistics, jobs.commenter_entropy])
+                                 jobs.forum_statistics, jobs.commenter_entropy, jobs.comment_reply_latency,
+                                 jobs.badge_award_streaks, jobs.post_activity_span, jobs.comment_hour_profile])
 def test_no_python_in_core_plans(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
