@@ -92,3 +92,22 @@ def test_cluster_session_needs_shared_checkpoint_folder():
                                  sparkContext=types.SimpleNamespace(master="yarn"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_root(fake)
+
+
+def test_new_jobs_under_one_hot_key(spark, sf001, tmp_path):
+    """A made-up hot spot written as tables: a third of all comments by user 5 on
+    post 4, spread over one hour; the jobs must still equal their SQL."""
+    from compare import assert_same
+    from agora.operators import posts as post_ops
+    from agora.tables import comments, posts
+    c, p = comments(spark, sf001), posts(spark, sf001)
+    n = c.count()
+    hot = (c.limit(1).withColumn("post_id", F.lit(4).cast("bigint")).withColumn("user_id", F.lit(5).cast("bigint"))
+           .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(n // 2))))
+           .withColumn("creation_date", F.col("creation_date") + F.make_dt_interval(secs=F.col("k") % 3600))
+           .drop("k"))
+    folder = str(tmp_path)
+    c.unionByName(hot).write.parquet(f"{folder}/comments.parquet")
+    p.write.parquet(f"{folder}/posts.parquet")
+    assert_same(jobs.comment_reply_latency(spark, folder), folder, post_ops.COMMENT_REPLY_LATENCY_SQL)
+    assert_same(jobs.comment_hour_profile(spark, folder), folder, stats.COMMENT_HOUR_PROFILE_SQL)
