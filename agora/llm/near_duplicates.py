@@ -29,6 +29,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 4
+SMALL = 8
+SIGN_BYTES = 4 << 20
 
 
 def shingles(t: Texts, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ def band_keys(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def keys(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, t in chunks(texts):
+        for _, t in chunks(texts, SIGN_BYTES):
             found = signatures(t.rows, *shingles(t), BANDS * BAND_ROWS).view(np.uint64).reshape(-1, BAND_ROWS)
             key = np.zeros(len(found), np.uint64)
             for i in range(BAND_ROWS):
@@ -120,43 +122,49 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | None:
     """id and component of every document that resembles another one.
 
-    A shared band puts documents into one bucket.  Round by round some members
-    of each bucket are pivots, compared with all others there and then taken
-    out; documents found alike join one component, and buckets within a single
-    component are done.  Groups of copies therefore close after a round or two
-    with a few comparisons for each member.  The number of pivots grows
-    fourfold each round, so a bucket of unlike documents ends too, with each
-    pair of its members compared.
+    Documents that share a band form a bucket.  In a bucket of up to SMALL
+    members all pairs are compared.  A larger one holds many copies of one
+    text, edited more or less, where comparing all pairs would grow with the
+    square of the group: round by round its most central member (the one with
+    the most company over all its buckets, so the least edited) is compared
+    with the others and taken out.  Members found alike join one component,
+    only pairs of different components are compared, and the rounds end when
+    one finds nothing new.
     """
     entries = distinct.select(F.explode("bands").alias("bucket"), F.col("id"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
-    opened = cut_lineage(entries.join(shared, "bucket").select("bucket", "id", F.col("id").alias("component")))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    opened = cut_lineage(entries.join(shared, "bucket").select("bucket", "id", "company", F.col("id").alias("component")))
     if opened.isEmpty():
         return None
-    texts = _stored(docs.select(F.col("doc_id").alias("id"), "text").join(opened.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    links = None
-    pivots = 1
+    central = opened.groupBy("id").agg(F.sum("company").alias("company"))
+    opened = cut_lineage(opened.drop("company").join(central, "id"))
+    texts = _stored(docs.select(F.col("doc_id").alias("id"), "text").join(central.select("id"), "id", "left_semi"), "candidate-texts")
+    links = components = None
+    known = mapped = 0
     while True:
-        order = F.xxhash64("id", F.lit(pivots))
-        buckets = (opened.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("lead"),
+        buckets = (opened.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("company", "id"))["id"].alias("lead"),
                                                 F.min("component").alias("c0"), F.max("component").alias("c1"))
                    .where("c0 < c1").select("bucket", "n", "lead"))
-        chosen = (order == F.col("lead")) | (F.pmod(order, F.col("n")) < pivots - 1)
-        members = cut_lineage(opened.join(buckets, "bucket").select("bucket", "id", "component", chosen.alias("pivot")))
-        if members.isEmpty():
-            break
+        members = cut_lineage(opened.join(buckets, "bucket").select(
+            "bucket", "id", "company", "component", ((F.col("id") == F.col("lead")) | (F.col("n") <= SMALL)).alias("pivot")))
         pivot = members.where("pivot").select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
         pairs = (members.join(pivot, "bucket").where("component != other_component")
                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        found = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .where(overlap(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
-        links = cut_lineage(found if links is None else links.unionByName(found))
-        components = cut_lineage(connected_components(links))
-        opened = (members.where("not pivot").select("bucket", "id")
-                  .join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        pivots *= 4
-    return None if links is None else components
+        found = cut_lineage(
+            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .where(overlap(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
+        new = found.count()
+        if not new:
+            return components if mapped == known else connected_components(links)
+        links = found if links is None else links.unionByName(found)
+        known += new
+        opened = members.where("not pivot").drop("pivot")
+        # Components only save comparisons, so a handful of new links doesn't change them before the end.
+        if known > 1.01 * mapped:
+            components, mapped = connected_components(links), known
+            opened = (opened.drop("component").join(components, "id", "left")
+                      .withColumn("component", F.coalesce("component", "id")))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

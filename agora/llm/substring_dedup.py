@@ -139,23 +139,8 @@ def _suspects(window: int, width_bits: int, sketch: Broadcast):
 
 
 def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (hash, doc_id, start): the starts of all but each hash's first window, packed by doc_id."""
-    schema = pa.schema([("doc_id", pa.int64()), ("starts", pa.binary())])
+    """From rows sorted by (hash, doc_id, start): doc_id and start of all but each hash's first window."""
     group = first = None
-    docs: list[np.ndarray] = []
-    starts: list[np.ndarray] = []
-
-    def pack() -> Iterator[pa.RecordBatch]:
-        doc, start = np.concatenate(docs), np.concatenate(starts)
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        edges = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1 if len(doc) else 0))
-        raw = start.astype("<i8").tobytes()
-        ends = np.append(edges[1:], len(doc))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[edges], pa.int64()), pa.array([raw[8 * a:8 * b] for a, b in zip(edges, ends)], pa.binary())],
-            schema=schema)
-
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -167,19 +152,14 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         known = lead >= 0
         lead_doc = np.where(known, doc[lead], first[0] if first else 0)
         lead_start = np.where(known, start[lead], first[1] if first else 0)
-        later = (doc != lead_doc) | (start != lead_start)
         group, first = (h[-1], tag[-1]), (lead_doc[-1], lead_start[-1])
-        docs.append(doc[later])
-        starts.append(start[later])
-        if sum(map(len, docs)) >= FLUSH:
-            yield from pack()
-            docs, starts = [], []
-    if any(map(len, docs)):
-        yield from pack()
+        later = np.flatnonzero((doc != lead_doc) | (start != lead_start))
+        later = later[np.lexsort((start[later], doc[later]))]
+        yield pa.RecordBatch.from_pydict({"doc_id": doc[later], "start": pa.array(start[later].astype(np.int32))})
 
 
 def later_windows(docs: DataFrame, window: int = WINDOW, width_bits: int = 28) -> DataFrame:
-    """Per doc_id the starts (packed 64-bit word numbers) of windows that occur earlier too."""
+    """Per doc_id the starts (word numbers) of windows that occur earlier too."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(texts, window, width_bits))
     suspects = texts.mapInArrow(_suspects(window, width_bits, sketch), "h long, at long, doc_id long")
@@ -187,18 +167,16 @@ def later_windows(docs: DataFrame, window: int = WINDOW, width_bits: int = 28) -
     ordered = (suspects.repartition("h")
                .select("h", F.shiftright("at", START_BITS).alias("tag"), "doc_id", F.col("at").bitwiseAND(mask).alias("start"))
                .sortWithinPartitions("h", "tag", "doc_id", "start"))
-    return (ordered.mapInArrow(_later_windows, "doc_id long, starts binary")
-            .groupBy("doc_id").agg(F.collect_list("starts").alias("starts")))
-
-
-def _removed(t: Texts, starts: pa.Array, window: int) -> np.ndarray:
-    """Which words of the chunk lie in a window that starts at one of the packed numbers."""
-    found = [np.zeros(0, np.int64)]
-    for row, parts in enumerate(starts):
-        if parts.is_valid:
-            own = np.concatenate([np.frombuffer(p.as_buffer(), "<i8") for p in parts.values])
-            found.append(own[own + window <= t.n_words[row]] + t.first_word[row])
-    return covered(np.concatenate(found), window, len(t.row))
+    return (ordered.mapInArrow(_later_windows, "doc_id long, start int")
+            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+
+
+def _removed(t: Texts, starts: pa.ListArray, window: int) -> np.ndarray:
+    """Which words of the chunk lie in a window that starts at one of the row's numbers."""
+    row = np.repeat(np.arange(t.rows), starts.value_lengths().fill_null(0).to_numpy())
+    own = starts.flatten().to_numpy().astype(np.int64)
+    fits = own + window <= t.n_words[row]
+    return covered(own[fits] + t.first_word[row[fits]], window, len(t.row))
 
 
 def without_repeats(text: Column, starts: Column, window: int = WINDOW) -> Column:
