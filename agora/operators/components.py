@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from agora.session import cut_lineage
 
+ROWS_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) for every endpoint of ``edges`` (columns a, b).
@@ -22,19 +24,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = cut_lineage(links.distinct())
     seen = None
     while True:
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if now == seen:
+            break
+        seen = now
+        # A small edge table in many partitions is mostly empty tasks and files.
+        tasks = 1 + now[0] // ROWS_PER_TASK
+        links = links.coalesce(tasks)
         both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks)
         large = (both.where("v > u").join(least, "u")
-                 .select(F.col("v").alias("hi"), F.least("m", "u").alias("lo")).distinct())
-        low = large.groupBy("hi").agg(F.min("lo").alias("m"))
+                 .select(F.col("v").alias("hi"), F.least("m", "u").alias("lo")).coalesce(tasks).distinct().coalesce(tasks))
+        low = large.groupBy("hi").agg(F.min("lo").alias("m")).coalesce(tasks)
         small = (large.join(low, "hi")
                  .select(F.explode(F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
-                 .select("e.*").where("hi != lo").distinct())
+                 .select("e.*").where("hi != lo").coalesce(tasks).distinct().coalesce(tasks))
         links = cut_lineage(small)
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-        if now == seen:
-            break
-        seen = now
     roots = links.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
     return links.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(roots)
