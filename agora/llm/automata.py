@@ -4,7 +4,7 @@ The examples form a prefix tree with counts.  Two states are compatible if the
 shares of each next character, and of ending, differ by no more than sampling
 noise explains (a Hoeffding bound), there and in all states below them.
 Compatible states merge, so a tree of thousands of nodes becomes a small
-automaton that knows a format's prefix, alphabet and length.
+automaton that knows a format's prefix, alphabet and typical length.
 """
 
 from __future__ import annotations

@@ -66,7 +66,7 @@ RULES = [
 ]
 
 #: Every known sentence holds one of these, so other texts need no parsing.
-SIGNS = ("licen", "permission", "redistribut", "as is", "public domain")
+SIGNS = ("licen", "permission", "redistribut", "warranty", "unencumbered")
 WORD = re.compile(r"[^\W_]+")
 BREAK = re.compile(r"[.;:,!?()\"\n|]")
 

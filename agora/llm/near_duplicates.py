@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from agora.llm.word_arrays import GOLDEN, Texts, chunks, mix, span_hashes
 from agora.operators.components import connected_components
-from agora.session import cut_lineage, scratch_path
+from agora.session import cut_lineage, stored
 from agora.tables import read_table
 
 SHINGLE = 5
@@ -112,13 +112,6 @@ def overlap(left: Column, right: Column) -> Column:
     return similarity(left, right)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a compressed table in the shared work folder, for large texts that are read again."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | None:
     """id and component of every document that resembles another one.
 
@@ -138,7 +131,7 @@ def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | N
         return None
     central = opened.groupBy("id").agg(F.sum("company").alias("company"))
     opened = cut_lineage(opened.drop("company").join(central, "id"))
-    texts = _stored(docs.select(F.col("doc_id").alias("id"), "text").join(central.select("id"), "id", "left_semi"), "candidate-texts")
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(central.select("id"), "id", "left_semi"), "candidate-texts")
     links = components = None
     known = mapped = 0
     while True:
