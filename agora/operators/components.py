@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.session import cut_lineage
+from agora.session import stored
 
 ROWS_PER_TASK = 500_000
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a round leaves the edge set as it was.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-    links = cut_lineage(links.distinct())
+    links = stored(links.distinct(), "links")
     seen = None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
@@ -40,6 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(low, "hi")
                  .select(F.explode(F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
                  .select("e.*").where("hi != lo").coalesce(tasks).distinct().coalesce(tasks))
-        links = cut_lineage(small)
+        links = stored(small, "links")
     roots = links.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
     return links.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(roots)

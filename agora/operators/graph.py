@@ -89,10 +89,9 @@ def top_comment_recipients(edges: DataFrame, users: DataFrame, n: int = 10) -> D
     ranked = (totals.join(known, "post_user_id", "left_semi")
               .orderBy(F.desc("number_of_comments_sum"), "post_user_id")
               .limit(n))
-    # at most n rows remain, so one partition orders them without a range shuffle
     return (F.broadcast(ranked).join(users, F.col("post_user_id") == users["id"], "inner")
-            .coalesce(1).sortWithinPartitions(F.desc("number_of_comments_sum"), "post_user_id")
-            .select("post_user_id", "number_of_comments_sum", *users.columns))
+            .select("post_user_id", "number_of_comments_sum", *users.columns)
+            .orderBy(F.desc("number_of_comments_sum"), "post_user_id").limit(n))
 
 
 TOP_COMMENT_RECIPIENTS_SQL = EDGES_CTE + """

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.session import cut_lineage
+from agora.operators.components import connected_components
+from agora.session import cut_lineage, stored
 
 CHECKPOINT_EVERY = 3
 
@@ -42,32 +43,10 @@ def endpoints(edges: DataFrame) -> DataFrame:
 
 
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Component id = smallest vertex id reachable ignoring direction.
-
-    Min-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of
-    its label.  Jumping halves label-chain lengths, so long paths converge
-    in far fewer rounds than plain propagation.
-    """
-    adj = both_directions(simple_undirected(edges)).persist()
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("comp")))
-    rounds = 0
-    while True:
-        rounds += 1
-        nb = (adj.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("c")), "dst")
-              .groupBy(F.col("src").alias("id")).agg(F.min("c").alias("m")))
-        step = labels.join(nb, "id", "left").select(
-            "id", F.least("comp", F.coalesce("m", "comp")).alias("comp"), F.col("comp").alias("old"))
-        parent = step.select(F.col("id").alias("comp"), F.col("comp").alias("pc"))
-        jumped = (step.join(parent, "comp", "left")
-                  .select("id", F.least("comp", F.coalesce("pc", "comp")).alias("comp"), "old"))
-        jumped = cut_lineage(jumped.select("id", "comp", (F.col("comp") != F.col("old")).alias("changed")))
-        changed = jumped.where("changed").limit(1).count()
-        labels = jumped.select("id", "comp")
-        if changed == 0:
-            break
-    adj.unpersist()
-    return labels.select("id", F.col("comp").alias("component_id"))
+    """Component id = smallest vertex id reachable ignoring direction; a lone vertex is its own."""
+    found = connected_components(simple_undirected(edges))
+    return (vertices.select("id").join(found, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component_id")))
 
 
 def hop_distances(edges: DataFrame, source: int) -> DataFrame:
@@ -123,6 +102,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     ranks = cut_lineage(flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
     rounds = 0
+    held = None
     while True:
         rounds += 1
         contrib = (trans.join(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")), "src")
@@ -136,38 +116,38 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         delta, dangling_mass = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).collect()[0]
-        new = new.drop("old")
-        if rounds % CHECKPOINT_EVERY == 0:
-            new = cut_lineage(new)
-        ranks.unpersist()
-        ranks = new
+        ranks = cut_lineage(new.drop("old")) if rounds % CHECKPOINT_EVERY == 0 else new.drop("old")
+        if held is not None:
+            held.unpersist()
+        held = new
         if delta < tol:
             break
-    trans.unpersist()
-    flagged.unpersist()
-    return ranks.select("id", "rank")
+    result = cut_lineage(ranks.select("id", "rank"))
+    for frame in (trans, flagged, held):
+        frame.unpersist()
+    return result
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the simple undirected graph.
 
     Edges are oriented from the endpoint of lower (degree, id) to the
-    higher one, so each triangle is found exactly once as a two-edge path
-    closed by a third edge, and the path join at a vertex only meets its
-    higher-degree neighbours (at most about sqrt(2m) of them).
+    higher one, so each triangle is found exactly once: as two out-edges of
+    its lowest vertex, closed by the third edge.  A vertex has at most about
+    sqrt(2m) out-edges, so a hub makes few pairs.
     """
     und = simple_undirected(edges)
     deg = both_directions(und).groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d"))
     da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("v").alias("b"), F.col("d").alias("db"))
     lower_first = F.struct("da", "a") < F.struct("db", "b")
-    oriented = (und.join(da, "a").join(db, "b")
-                .select(F.when(lower_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                        F.when(lower_first, F.col("b")).otherwise(F.col("a")).alias("v"))).persist()
+    oriented = cut_lineage(und.join(da, "a").join(db, "b")
+                           .select(F.when(lower_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+                                   F.when(lower_first, F.col("b")).otherwise(F.col("a")).alias("v")))
     e1 = oriented.select(F.col("u").alias("x"), F.col("v").alias("y"))
-    e2 = oriented.select(F.col("u").alias("y"), F.col("v").alias("z"))
-    e3 = oriented.select(F.col("u").alias("x"), F.col("v").alias("z"))
-    tri = e1.join(e2, "y").join(e3, ["x", "z"])
+    e2 = oriented.select(F.col("u").alias("x"), F.col("v").alias("z"))
+    e3 = oriented.select(F.col("u").alias("y"), F.col("v").alias("z"))
+    tri = e1.join(e2, "x").where("y != z").join(e3, ["y", "z"])
     per_vertex = (tri.select(F.explode(F.array("x", "y", "z")).alias("id"))
                   .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     return (endpoints(edges).join(per_vertex, "id", "left")
@@ -205,29 +185,39 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return core
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10) -> DataFrame:
-    """Communities by weighted label propagation (synchronous rounds).
+def label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Communities by weighted label propagation that always settles.
 
-    Every vertex adopts the label carrying the most edge weight among its
-    neighbours (either direction, self-loops ignored), ties going to the
-    smaller label; isolated vertices keep their own id.  Stops when no label
-    changes or after ``max_rounds`` rounds, as label propagation may
-    oscillate.
+    A vertex wants the label with the most edge weight among its neighbours
+    (either direction, self-loops ignored, ties to the smaller label) if that
+    is strictly more than its own label has there.  If one of two neighbours
+    that want to move is heading for the other's label, only the one with the
+    higher hash may go.  Every move then finds the neighbours it counted on,
+    each round raises the weight inside communities, and the loop ends by itself.
     """
     s, d, w = F.col("comment_user_id"), F.col("post_user_id"), F.col("number_of_comments")
     adj = (edges.where(s != d).select(s.alias("src"), d.alias("dst"), w.alias("w"))
            .unionByName(edges.where(s != d).select(d.alias("src"), s.alias("dst"), w.alias("w")))).persist()
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    labels = stored(vertices.select("id", F.col("id").alias("label")), "labels")
+    rounds = 0
+    while True:
+        rounds += 1
+        order = F.xxhash64("id", F.lit(rounds))
         votes = (adj.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("l")), "dst")
                  .groupBy(F.col("src").alias("id"), "l").agg(F.sum("w").alias("sw")))
-        best = votes.groupBy("id").agg(F.max_by("l", F.struct("sw", -F.col("l"))).alias("nl"))
-        chosen = F.coalesce("nl", "label")
-        new = cut_lineage(labels.join(best, "id", "left")
-                          .select("id", chosen.alias("label"), (chosen != F.col("label")).alias("changed")))
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
+        ranked = (votes.join(labels, "id").groupBy("id", "label")
+                  .agg(F.max(F.struct("sw", (-F.col("l")).alias("l"))).alias("best"),
+                       F.coalesce(F.max(F.when(F.col("l") == F.col("label"), F.col("sw"))), F.lit(0)).alias("own")))
+        wants = cut_lineage(ranked.where(F.col("best.sw") > F.col("own"))
+                            .select("id", "label", (-F.col("best.l")).alias("new_label"), order.alias("order")))
+        if wants.isEmpty():
             break
+        other = wants.select(F.col("id").alias("dst"), F.col("label").alias("their_label"),
+                             F.col("new_label").alias("their_new_label"), F.col("order").alias("rival"))
+        rival = (adj.withColumnRenamed("src", "id").join(other, "dst").join(wants, "id")
+                 .where("their_label = new_label or label = their_new_label")
+                 .groupBy("id").agg(F.max("rival").alias("rival")))
+        moves = (wants.join(rival, "id", "left").where("rival is null or order > rival").select("id", "new_label"))
+        labels = stored(labels.join(moves, "id", "left").select("id", F.coalesce("new_label", "label").alias("label")), "labels")
     adj.unpersist()
     return labels.select("id", F.col("label").alias("community"))

@@ -82,7 +82,7 @@ def comment_reply_latency(posts: DataFrame, comments: DataFrame) -> DataFrame:
                 .groupBy("post_id", "post_type_id", "creation_date")
                 .agg(F.min(other).alias("reply_at"))
                 .select("post_type_id",
-                        F.timestamp_diff("SECOND", F.col("creation_date"), F.col("reply_at")).alias("delay")))
+                        seconds_between(F.col("creation_date"), F.col("reply_at")).alias("delay")))
     on_time = F.col("delay") >= 0
     return per_post.groupBy("post_type_id").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -120,7 +120,7 @@ def post_activity_span(posts: DataFrame) -> DataFrame:
     reaches the window, bounded by the data's time span.
     """
     dated = posts.where(F.col("creation_date").isNotNull() & F.col("last_activity_date").isNotNull())
-    days = F.floor(F.timestamp_diff("SECOND", F.col("creation_date"), F.col("last_activity_date")) / 86400)
+    days = F.floor(seconds_between(F.col("creation_date"), F.col("last_activity_date")) / 86400)
     q = exact_percentiles(dated.select("post_type_id", days.cast("bigint").alias("days")), "post_type_id", "days")
     return q.select("post_type_id", F.col("n").alias("posts"), F.col("p50").alias("p50_days"),
                     F.col("p90").alias("p90_days"), F.col("p99").alias("p99_days"))

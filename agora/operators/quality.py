@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.times import seconds_between
 from agora.functions.text import with_normalized_name
 
 
@@ -137,7 +138,7 @@ def first_comment_delay(posts: DataFrame, comments: DataFrame) -> DataFrame:
     p = posts.where(F.col("creation_date").isNotNull()).select(F.col("id").alias("post_id"), "creation_date")
     return (p.join(first, "post_id")
             .select(F.col("post_id").cast("bigint").alias("post_id"), "first_comment_at",
-                    F.timestamp_diff("SECOND", F.col("creation_date"), F.col("first_comment_at"))
+                    seconds_between(F.col("creation_date"), F.col("first_comment_at"))
                     .cast("bigint").alias("delay_seconds")))
 
 

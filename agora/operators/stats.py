@@ -79,8 +79,8 @@ def oldest_newest(posts: DataFrame, users: DataFrame, post_type_id: int | None =
 
     Null dates are skipped; a date tie goes to the lowest post id.  One
     global ``min_by``/``max_by`` aggregation finds both posts; the two-row
-    result is broadcast into a left join with users, so the users table is
-    scanned once and never shuffled.
+    result is broadcast into an inner join with users, whose at most two rows
+    then meet the posts again, so users is scanned once and never shuffled.
     """
     p = posts.where(F.col("creation_date").isNotNull())
     if post_type_id is not None:
@@ -100,8 +100,9 @@ def oldest_newest(posts: DataFrame, users: DataFrame, post_type_id: int | None =
         F.col("e.p.owner_user_id").alias("owner_user_id"),
     )
     names = users.select(F.col("id").alias("uid"), "display_name")
-    return (F.broadcast(pairs)
-            .join(names, F.col("owner_user_id") == F.col("uid"), "left")
+    owners = F.broadcast(pairs.select(F.col("owner_user_id").alias("owner")).distinct())
+    found = names.join(owners, F.col("uid") == F.col("owner")).select("uid", "display_name")
+    return (pairs.join(F.broadcast(found), F.col("owner_user_id") == F.col("uid"), "left")
             .select("extreme", "post_id", "creation_date", "display_name"))
 
 

@@ -32,12 +32,14 @@ def _posts_summary(posts: DataFrame) -> DataFrame:
     q_len = F.when(F.col("post_type_id") == QUESTION, utf16_length(F.col("title")))
     key = F.when(dated, F.struct("creation_date", "id"))
     newest_key = F.when(dated, F.struct("creation_date", (-F.col("id")).alias("neg_id")))
-    per_owner = posts.groupBy("owner_user_id").agg(
+    # Lengths first, so that the aggregation never carries a body or a title.
+    measured = posts.select("owner_user_id", "post_type_id", "creation_date", "id", ans_len.alias("a"), q_len.alias("q"))
+    per_owner = measured.groupBy("owner_user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("post_type_id") == QUESTION, 1)).alias("questions"),
         F.count(F.when(F.col("post_type_id") == ANSWER, 1)).alias("answers"),
-        F.sum(ans_len).alias("ans_len"), F.count(ans_len).alias("ans_n"),
-        F.sum(q_len).alias("q_len"), F.count(q_len).alias("q_n"),
+        F.sum("a").alias("ans_len"), F.count("a").alias("ans_n"),
+        F.sum("q").alias("q_len"), F.count("q").alias("q_n"),
         F.min(key).alias("oldest"),
         F.max(newest_key).alias("newest"),
     )

@@ -44,6 +44,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to and read from a new Parquet folder under the work root.
+
+    Unlike a checkpoint it is compressed and has a known size, so loops that
+    join each round's table with the last one's keep sound estimates.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence test through the Hadoop file system of ``path`` (any scheme)."""
     p, fs = _fs_path(spark, path)

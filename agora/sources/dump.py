@@ -165,9 +165,16 @@ def data_line_count(lines: DataFrame, table: str, line_col: str = "line") -> Dat
             .select(F.lit(table).alias("table_name"), "row_count"))
 
 
+def without_carriage_return(line: str) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file or folder, without line breaks (LF or CR LF)."""
-    return spark.read.text(path).select(F.regexp_replace("value", "\r$", "").alias("line"))
+    """Lines of a text file or folder, without line breaks (LF or CR LF).
+
+    Only a line feed ends a line; a carriage return elsewhere is part of a field.
+    """
+    return spark.read.text(path, lineSep="\n").select(without_carriage_return("value").alias("line"))
 
 
 def dump_paths(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from agora.functions.times import seconds_between
 from agora.streaming.sinks import (append_batch_once, complete_batch_ids, file_stream, latest_by_key, read_batches,
                                    run_to_end)
 
@@ -98,7 +99,7 @@ def comment_edge_weights(spark: SparkSession, feed: str, schema: StructType, pos
 def _gap_bucket(ts: Column, gap_seconds: int) -> Column:
     """Index of the ``gap_seconds``-long slice of time that ``ts`` falls in."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / F.lit(gap_seconds))
+    return F.floor(seconds_between(epoch, ts) / F.lit(gap_seconds))
 
 
 def _merge_sessions(intervals: DataFrame, gap_seconds: int) -> DataFrame:
@@ -260,7 +261,7 @@ def late_arrivals(spark: SparkSession, feed: str, schema: StructType, out: str,
         within = Window.partitionBy("file_path", "chunk").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
         seeded = F.greatest(F.max("creation_date").over(within), F.col("pmax"),
                             F.lit(prev_max).cast("timestamp_ntz"))
-        lateness = F.timestamp_diff("SECOND", F.col("creation_date"), seeded)
+        lateness = seconds_between(F.col("creation_date"), seeded)
         measured = rows.join(chunk_prefix, ["file_path", "chunk"]).select(
             F.col("creation_date").cast("date").alias("day"), lateness.alias("late"))
         per_day = (measured.where(F.col("late") > 0).groupBy("day")

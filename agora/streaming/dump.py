@@ -22,9 +22,10 @@ def ingest_dump_stream(spark: SparkSession, folder: str, out: str, files_per_bat
     """Run the ingest over every file that has arrived; return rows per typed table."""
     lines = (spark.readStream.format("text")
              .option("recursiveFileLookup", "true")
+             .option("lineSep", "\n")
              .option("maxFilesPerTrigger", files_per_batch)
              .load(folder)
-             .select(F.regexp_replace("value", "\r$", "").alias("line"),
+             .select(dump.without_carriage_return("value").alias("line"),
                      F.regexp_extract(F.col("_metadata.file_path"), _FILE_PATTERN, 2).alias("table")))
 
     def load(batch: DataFrame, batch_id: int) -> None:
