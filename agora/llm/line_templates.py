@@ -32,9 +32,10 @@ def _parts(tokens: Column, n: Column) -> list[Column]:
 def line_table(docs: DataFrame) -> DataFrame:
     """doc_id, number, leaf, n, own (hash of the line with fields masked) and part hashes of each line with a token."""
     lines = docs.where("text is not null and doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    masked = F.regexp_replace(F.trim(F.regexp_replace("line", r"\s+", " ")), r"\S*[0-9]\S*", "<*>")
+    line = F.btrim("line", F.lit(" \t\r\x0b\x0c"))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")).otherwise(line)
     lines = lines.select("doc_id", "number", masked.alias("masked")).where("masked != ''")
-    tokens = lines.select("doc_id", "number", F.xxhash64("masked").alias("own"), F.split("masked", " ").alias("tokens"))
+    tokens = lines.select("doc_id", "number", F.split("masked", r"\s+").alias("tokens")).withColumn("own", F.xxhash64("tokens"))
     tokens = tokens.withColumn("n", F.size("tokens"))
     return tokens.select("doc_id", "number", "n", "own", F.xxhash64("n", F.slice("tokens", 1, DEPTH)).alias("leaf"),
                          *[p.alias(f"p{i}") for i, p in enumerate(_parts(F.col("tokens"), F.col("n")))])
