@@ -120,9 +120,10 @@ def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | N
     text, edited more or less, where comparing all pairs would grow with the
     square of the group: round by round its most central member (the one with
     the most company over all its buckets, so the least edited) is compared
-    with the others and taken out.  Members found alike join one component,
-    only pairs of different components are compared, and the rounds end when
-    one finds nothing new.
+    with the others and taken out.  Members found alike join one component and
+    only pairs of different components are compared.  Once a round finds
+    nothing new, the few members still outside their bucket's largest component
+    are compared with all others there, so every candidate link is judged.
     """
     entries = distinct.select(F.explode("bands").alias("bucket"), F.col("id"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
@@ -134,12 +135,18 @@ def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | N
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(central.select("id"), "id", "left_semi"), "candidate-texts")
     links = components = None
     known = mapped = 0
+    last = False
     while True:
         buckets = (opened.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("company", "id"))["id"].alias("lead"),
                                                 F.min("component").alias("c0"), F.max("component").alias("c1"))
                    .where("c0 < c1").select("bucket", "n", "lead"))
-        members = cut_lineage(opened.join(buckets, "bucket").select(
-            "bucket", "id", "company", "component", ((F.col("id") == F.col("lead")) | (F.col("n") <= SMALL)).alias("pivot")))
+        if last:
+            largest = (opened.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+                       .groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
+            chosen, buckets = F.col("component") != F.col("largest"), buckets.join(largest, "bucket")
+        else:
+            chosen = (F.col("id") == F.col("lead")) | (F.col("n") <= SMALL)
+        members = cut_lineage(opened.join(buckets, "bucket").select("bucket", "id", "company", "component", chosen.alias("pivot")))
         pivot = members.where("pivot").select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
         pairs = (members.join(pivot, "bucket").where("component != other_component")
                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
@@ -148,13 +155,15 @@ def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | N
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .where(overlap(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
         new = found.count()
-        if not new:
+        if new:
+            links = found if links is None else links.unionByName(found)
+            known += new
+        if last:
             return components if mapped == known else connected_components(links)
-        links = found if links is None else links.unionByName(found)
-        known += new
+        last = not new
         opened = members.where("not pivot").drop("pivot")
-        # Components only save comparisons, so a handful of new links doesn't change them before the end.
-        if known > 1.01 * mapped:
+        # Components only save comparisons, so a handful of new links doesn't change them before the last round.
+        if known > (1 if last else 1.01) * mapped:
             components, mapped = connected_components(links), known
             opened = (opened.drop("component").join(components, "id", "left")
                       .withColumn("component", F.coalesce("component", "id")))
