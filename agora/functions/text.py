@@ -53,12 +53,12 @@ def with_normalized_name(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def tag_names(tags: Column) -> Column:
-    """Distinct tag names of a ``<a><b>`` tag string.
+    """Distinct tag names of a ``<a><b>`` tag string or of an array of tags.
 
     Split on ``><``, remove every ``<`` and ``>``, trim and lower-case each
     piece, drop empty pieces.  A null string gives an empty array.
     """
-    pieces = F.split(F.coalesce(tags, F.lit("")), "><", -1)
+    pieces = F.split(F.concat_ws("><", tags), "><", -1)
     cleaned = F.transform(pieces, lambda t: F.lower(F.trim(F.translate(t, "<>", ""))))
     return F.array_distinct(F.filter(cleaned, lambda t: t != ""))
 

@@ -1,6 +1,6 @@
 """Approximate statistics for inputs too large or too hot to count exactly.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+These use Spark's mergeable sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna for quantiles), which aggregate partially on every
 partition and merge in a tiny final step.
 """
@@ -24,10 +24,15 @@ def approx_comment_length_quantiles(comments: DataFrame, accuracy: int = 10000)
         F.col("q")[2].cast("int").alias("p99"))
 
 
-def approx_distinct_commenters_per_post(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commenters (every user_id value) per post."""
+def approx_distinct_commenters_per_post(comments: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct commenters (every user_id value) per post.
+
+    The sketch of a post holds its few commenters as they are and only grows
+    to ``2 ** log_buckets`` bytes on a hot post; its relative error is then
+    about ``1 / 2 ** (log_buckets / 2)``.
+    """
     return comments.groupBy(F.col("post_id").cast("bigint").alias("post_id")).agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd).cast("double"), F.lit(1.0)).alias("commenters"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id").cast("bigint"), log_buckets)).cast("double"), F.lit(1.0)).alias("commenters"))
 
 
 def heavy_commenters(comments: DataFrame, share: float = 0.01) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.arrays import with_computed
@@ -42,41 +42,42 @@ def question_shingles(posts: DataFrame) -> DataFrame:
     return with_computed(q, "w", w).select("id", shingles(F.col("w")).alias("sh"))
 
 
-def near_duplicate_questions(posts: DataFrame, min_similarity: float = 0.8,
-                             bands: int = 20, rows_per_band: int = 5) -> DataFrame:
+def _sharing_rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (rep_a < rep_b) of shingle sets that may reach ``min_similarity``.
+
+    A set of n shingles can lack at most n - ceil(t * n) of a partner's, so two
+    similar sets share one of the n - ceil(t * n) + 1 shingles that are rarest
+    over all sets.  Phrases common to many questions are never among those, so
+    they make no candidates, and no similar pair is missed.
+    """
+    grams = sets.select("rep", F.size("sh").alias("n"), F.explode("sh").alias("s")).select("rep", "n", F.xxhash64("s").alias("h"))
+    shared = grams.groupBy("h").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    own = Window.partitionBy("rep")
+    found = grams.join(shared, "h").select(
+        "rep", "n", "h", (F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "h"))).alias("place"))
+    rare = found.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * min_similarity - 1e-9) + 1).select("rep", "n", "h")
+    a, b = rare.alias("a"), rare.alias("b")
+    return (a.join(b, (F.col("a.h") == F.col("b.h")) & (F.col("a.rep") < F.col("b.rep"))
+                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * min_similarity - 1e-9))
+            .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
+
+
+def near_duplicate_questions(posts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Question pairs whose shingle sets have Jaccard index >= ``min_similarity``.
 
     Shingle sets are built once and checkpointed, since every later step
     reads them.  Questions with identical shingle sets are collapsed to one
     representative per distinct set (keyed by a SHA-256 of the sorted set),
-    so a flood of copies costs one signature and one scoring, not one per
-    pair and band; their member pairs are listed at the end, at similarity
-    1.0 within a set and at the set pair's similarity across two sets.
-
-    Locality-sensitive hashing with one-permutation MinHash: every shingle
-    is hashed once (xxhash64) into one of ``bands * rows_per_band`` bins and
-    each bin keeps its minimum, which is a grouped ``min`` that Spark
-    combines on the map side.  A band's signature hashes its few bins.
-    Sets sharing any band signature are candidates, and each candidate's
-    exact Jaccard index is computed from the shingle sets, so reported
-    similarities are exact.  With 20 bands of 5, a pair at 0.9 becomes a
-    candidate with probability about 1 - 2e-8, one at 0.7 with about 0.97.
+    so a flood of copies is compared once, not once per pair; their member
+    pairs are listed at the end, at similarity 1.0 within a set and at the
+    set pair's similarity across two sets.  Candidates share a rare shingle
+    and have sizes that allow the similarity; the exact Jaccard index of each
+    candidate decides, so the result is complete and exact.
     """
-    k = bands * rows_per_band
     sh = question_shingles(posts).where(F.size("sh") > 0)
     keyed = cut_lineage(sh.select("id", "sh", F.sha2(F.array_join(F.array_sort("sh"), "|"), 256).alias("set_key")))
     reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("sh", "id").alias("sh"))
-    h = F.xxhash64(F.col("s"))
-    bins = (reps.select("rep", F.explode("sh").alias("s"))
-            .groupBy("rep", F.pmod(h, F.lit(k)).alias("bin"))
-            .agg(F.min(h).alias("m")))
-    buckets = (bins.groupBy("rep", F.floor(F.col("bin") / rows_per_band).alias("band"))
-               .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("sig")))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig"))
-                         & (F.col("a.rep") < F.col("b.rep")))
-                  .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b"))
-                  .distinct())
+    candidates = _sharing_rare_shingles(reps, min_similarity)
     sa = reps.select(F.col("rep").alias("rep_a"), F.col("sh").alias("sa"))
     sb = reps.select(F.col("rep").alias("rep_b"), F.col("sh").alias("sb"))
     similar = (candidates.join(sa, "rep_a").join(sb, "rep_b")

@@ -70,8 +70,12 @@ def user_reputation_rank(users: DataFrame, buckets: int = 64) -> DataFrame:
     ranks = (ranged.join(F.broadcast(above), "bucket")
              .select("reputation", (F.col("above") + F.coalesce(F.sum("c").over(within), F.lit(0)) + 1)
                      .cast("bigint").alias("rank")))
-    return (users.select(F.col("id").cast("bigint").alias("user_id"), "reputation")
-            .join(ranks, "reputation", "left")
+    # Many users share the lowest reputations, so each value is dealt over several tasks.
+    salts = 32
+    ranks = ranks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return (users.select(F.col("id").cast("bigint").alias("user_id"), "reputation",
+                         F.pmod("id", F.lit(salts)).cast("int").alias("salt"))
+            .join(ranks, ["reputation", "salt"], "left")
             .select("user_id", "reputation", "rank"))
 
 

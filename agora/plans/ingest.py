@@ -1,48 +1,39 @@
 """Whole ingest job: dump folder -> four typed Parquet tables + quarantine.
 
-Each file is read and typed once; the classified lines are persisted so
-that the typed table and the quarantine are both written from that single
-parse.  Header lines are dropped wherever they appear.  Output layout::
+Header lines are dropped wherever they appear.  The typed tables lie where
+``agora.jobs`` looks for them, so every job runs on an ingested dump.  Layout::
 
-    <out>/posts  <out>/comments  <out>/users  <out>/badges   typed tables
-    <out>/quarantine                                         file_name, line, reason
+    <out>/posts.parquet  comments.parquet  users.parquet  badges.parquet   typed tables
+    <out>/quarantine                                                       file_name, line, reason
 
 A rerun replaces every output folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.sources import dump
+from agora.tables import table_path
 
 
 def ingest_dump(spark: SparkSession, dump_folder: str, out_folder: str) -> DataFrame:
     """Type every line of the dump, write the tables and quarantine, report counts.
 
+    The five outputs are written side by side.  Bad lines take a second pass
+    over the text, which is cheaper than holding a large dump in memory.
+
     Returns one row per file: file_name, data_lines (non-header lines),
     loaded_rows and quarantined_rows, read from what was written.
     """
     out = out_folder.rstrip("/")
-    paths = dump.dump_paths(spark, dump_folder)
-    parsed = {}
-    bad_frames = []
-    for table, path in paths.items():
-        spec = dump.DUMP_FILES[table]
-        p = dump.classify(dump.read_lines(spark, path), table).persist(StorageLevel.MEMORY_AND_DISK)
-        parsed[table] = p
-        names = [f.name for f in spec.fields]
-        p.where(F.col("reason").isNull()).select(*names).write.mode("overwrite").parquet(f"{out}/{table}")
-        bad_frames.append(p.where(F.col("reason").isNotNull())
-                          .select(F.lit(spec.file_name).alias("file_name"), "line", "reason"))
-    bad = bad_frames[0]
-    for f in bad_frames[1:]:
-        bad = bad.unionByName(f)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    for p in parsed.values():
-        p.unpersist()
+    outputs = {table_path(out, t): rows for t, rows in dump.load_dump(spark, dump_folder).items()}
+    outputs[f"{out}/quarantine"] = dump.dump_quarantine(spark, dump_folder)
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        list(pool.map(lambda o: o[1].write.mode("overwrite").parquet(o[0]), outputs.items()))
     return ingest_report(spark, out)
 
 
@@ -51,7 +42,7 @@ def ingest_report(spark: SparkSession, out_folder: str) -> DataFrame:
     out = out_folder.rstrip("/")
     quarantine = spark.read.parquet(f"{out}/quarantine").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("quarantined_rows"))
-    frames = [spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    frames = [spark.read.parquet(table_path(out, t)).agg(F.count(F.lit(1)).alias("loaded_rows"))
               .select(F.lit(spec.file_name).alias("file_name"), "loaded_rows")
               for t, spec in dump.DUMP_FILES.items()]
     loaded = frames[0]

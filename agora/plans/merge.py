@@ -41,11 +41,15 @@ def merge_edge_weights(store: BatchStore, batch_edges: DataFrame, batch_id: str,
     return current_edge_weights(store)
 
 
-def current_latest(store: BatchStore, key: str = "id", version_col: str = "last_activity_date") -> DataFrame:
+def current_latest(store: BatchStore, key: str = "id", version_col: str = "last_activity_date",
+                   columns: list[str] | None = None) -> DataFrame:
     """The stored table: per key, the row with the latest ``version_col``;
-    among equal versions the later merged batch wins."""
+    among equal versions the later merged batch wins.
+
+    Name the ``columns`` you need beside the key, and only those are read.
+    """
     rows = store.rows()
-    values = [c for c in rows.columns if c not in (key, "_seq")]
+    values = columns or [c for c in rows.columns if c not in (key, "_seq")]
     best = rows.groupBy(key).agg(F.max_by(F.struct(*values), F.struct(version_col, "_seq")).alias("r"))
     return best.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
 

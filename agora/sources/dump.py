@@ -177,6 +177,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(without_carriage_return("value").alias("line"))
 
 
+def read_lines_in_place(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as ``read_lines`` gives them, with ``place``, which orders them as the files do."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, lineSep="\n").select(without_carriage_return("value").alias("line"), place.alias("place"))
+
+
 def dump_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """Paths of the four files, all plain when ``posts.csv`` exists, else all gzip.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from agora.streaming.sinks import append_batch_once, file_stream, latest_by_key, run_to_end
+from agora.streaming.sinks import file_stream, latest_by_key, log_changes, run_to_end
 
 
 def daily_badge_awards(spark: SparkSession, feed: str, schema: StructType, out: str) -> DataFrame:
@@ -17,7 +17,7 @@ def daily_badge_awards(spark: SparkSession, feed: str, schema: StructType, out:
               .agg(F.count(F.lit(1)).alias("awards")))
     table = f"{out}/daily"
     run_to_end(counts.writeStream.outputMode("update")
-               .foreachBatch(lambda df, bid: append_batch_once(df, table, bid)), f"{out}/checkpoint")
+               .foreachBatch(lambda df, bid: log_changes(df, table, bid, ["day", "class_number"])), f"{out}/checkpoint")
     return latest_by_key(spark, table, "day DATE, class_number INT, awards BIGINT", ["day", "class_number"])
 
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agora.functions.times import seconds_between
-from agora.streaming.sinks import (append_batch_once, complete_batch_ids, file_stream, latest_by_key, read_batches,
-                                   run_to_end)
+from agora.operators.graph import comment_edges
+from agora.plans.merge import current_edge_weights, merge_edge_weights
+from agora.plans.store import BatchStore
+from agora.streaming.sinks import (append_batch_once, complete_batch_ids, file_stream, latest_by_key, log_changes,
+                                   read_batches, run_to_end)
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -31,7 +34,7 @@ def hourly_comment_counts(spark: SparkSession, feed: str, schema: StructType, ou
               .agg(F.count(F.lit(1)).alias("comments")))
     table = f"{out}/hourly"
     run_to_end(counts.writeStream.outputMode("update")
-               .foreachBatch(lambda df, bid: append_batch_once(df, table, bid)), f"{out}/checkpoint")
+               .foreachBatch(lambda df, bid: log_changes(df, table, bid, ["window_start"])), f"{out}/checkpoint")
     return latest_by_key(spark, table, "window_start TIMESTAMP_NTZ, comments BIGINT", ["window_start"])
 
 
@@ -67,7 +70,7 @@ def commenter_counts(spark: SparkSession, feed: str, schema: StructType, out: st
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("comments")))
     table = f"{out}/counts"
     run_to_end(counts.writeStream.outputMode("update")
-               .foreachBatch(lambda df, bid: append_batch_once(df, table, bid)), f"{out}/checkpoint")
+               .foreachBatch(lambda df, bid: log_changes(df, table, bid, ["user_id"])), f"{out}/checkpoint")
     latest = latest_by_key(spark, table, "user_id BIGINT, comments BIGINT", ["user_id"])
     top = latest.orderBy(F.desc("comments"), "user_id").limit(n)
     w = Window.orderBy(F.desc("comments"), "user_id")
@@ -77,23 +80,15 @@ def commenter_counts(spark: SparkSession, feed: str, schema: StructType, out: st
 def comment_edge_weights(spark: SparkSession, feed: str, schema: StructType, posts: DataFrame, out: str) -> DataFrame:
     """Comment-graph edge weights kept current as comments arrive.
 
-    Each arriving comment (user_id >= 1) is joined with the static posts
-    table for its owner; per-edge counts are streaming state, and changed
-    edges are logged and read back at their latest weight.
+    Each batch is counted by post and commenter, joined with the static posts
+    table for the owners, and its edges are merged into a store under its batch
+    id, so a batch that runs again after a restart adds nothing.
     """
-    owners = posts.where(F.col("owner_user_id").isNotNull()).select(
-        F.col("id").alias("post_id"), F.col("owner_user_id").alias("post_user_id"))
-    edges = (file_stream(spark, feed, schema).where(F.col("user_id") >= 1)
-             .join(owners, "post_id")
-             .groupBy(F.col("user_id").cast("bigint").alias("comment_user_id"),
-                      F.col("post_user_id").cast("bigint").alias("post_user_id"))
-             .agg(F.count(F.lit(1)).alias("number_of_comments")))
-    table = f"{out}/edges"
-    run_to_end(edges.writeStream.outputMode("update")
-               .foreachBatch(lambda df, bid: append_batch_once(df, table, bid)), f"{out}/checkpoint")
-    latest = latest_by_key(spark, table, "comment_user_id BIGINT, post_user_id BIGINT, number_of_comments BIGINT",
-                           ["comment_user_id", "post_user_id"])
-    return latest.select("comment_user_id", "number_of_comments", "post_user_id")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_edge_weights(BatchStore(batch.sparkSession, f"{out}/edges"), comment_edges(batch, posts), str(batch_id))
+
+    run_to_end(file_stream(spark, feed, schema).writeStream.foreachBatch(merge), f"{out}/checkpoint")
+    return current_edge_weights(BatchStore(spark, f"{out}/edges"))
 
 
 def _gap_bucket(ts: Column, gap_seconds: int) -> Column:

@@ -6,6 +6,7 @@ import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from conftest import data_root
@@ -114,3 +115,14 @@ def test_near_duplicates_with_many_identical_copies(spark):
     assert set(got) == same | near
     assert all(got[p] == 1.0 for p in same)
     assert all(got[p] == pytest.approx(40 / 41) for p in near)      # 40 shared shingles of 41
+
+
+def test_questions_that_share_a_common_phrase_make_no_candidates(spark):
+    """3,000 made-up short questions with one phrase in common, two of them nearly alike."""
+    rows = [(i, "how do I sort a list in", f"a{i} b{i} c{i} d{i} e{i}") for i in range(3000)]
+    rows.append((5000, "how do I sort a list in", "a7 b7 c7 d7 e7 f"))
+    posts = spark.createDataFrame(rows, "id BIGINT, title STRING, body STRING").withColumn("post_type_id", F.lit(1))
+    sets = text.question_shingles(posts).withColumnRenamed("id", "rep")
+    assert text._sharing_rare_shingles(sets, 0.8).count() == 1
+    got = text.near_duplicate_questions(posts).collect()
+    assert [(r.post_a, r.post_b) for r in got] == [(7, 5000)]

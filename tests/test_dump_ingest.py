@@ -7,8 +7,9 @@ import os
 
 import pytest
 from golden_dump import write_dump
+from agora import jobs
 from agora.operators import graph, stats
-from agora.plans import ingest, report
+from agora.plans import analysis, ingest, report
 from agora.sources import dump
 
 
@@ -97,7 +98,7 @@ def test_bad_lines_are_quarantined(spark, tmp_path):
     assert summary["badges.csv"] == (6, 6, 0)
     again = {r.file_name: tuple(r)[1:] for r in ingest.ingest_dump(spark, folder, str(tmp_path / "out")).collect()}
     assert again == summary
-    assert spark.read.parquet(str(tmp_path / "out" / "posts")).count() == 10
+    assert spark.read.parquet(str(tmp_path / "out" / "posts.parquet")).count() == 10
 
 
 def test_header_only_dump(spark, tmp_path):
@@ -116,3 +117,28 @@ def test_header_only_dump(spark, tmp_path):
     row = report.forum_statistics(p, c, u, b).collect()[0]
     assert row.posts_rows == 0 and row.top_asker_id is None and row.entropy_bits is None
     assert graph.comment_edges(c, p).count() == 0
+
+
+@pytest.mark.parametrize("gz", [False, True])
+def test_whole_run_on_a_dump(spark, tmp_path, gz):
+    """Made-up extra lines: a post repeated with another owner and without one, and a user line repeated."""
+    extra = {} if gz else {
+        "posts.csv": "10\t1\t2020-01-02 10:00:00\t0\t0\teWVz\tNULL\t2020-02-01 00:00:00\tT\t<a>\t0\t0\t0\tNULL\n",
+    }
+    folder = write_dump(str(tmp_path / "dump"), gz=True) if gz else write_dump(str(tmp_path / "dump"), extra=extra)
+    out = str(tmp_path / "out")
+    first = analysis.analyse_dump(spark, folder, out).collect()
+    row = first[0]
+    assert (row.posts_rows, row.comments_rows, row.users_rows, row.badges_rows) == (10 - gz, 16, 5, 6)
+    assert (row.edges, row.edge_weight, row.top_commenter_id, row.top_recipient_id) == (5, 11, 1, 1)
+    assert row.entropy_bits == pytest.approx(2.375)
+    assert analysis.analyse_dump(spark, folder, out).collect() == first
+    # The forum jobs run on the ingested tables.
+    assert {r.tag for r in jobs.tag_post_counts(spark, out).collect()} >= {"spark", "sql"}
+    assert jobs.top_commenters(spark, out).first().comment_user_id == 1
+
+
+def test_carriage_return_inside_a_field_stays(spark, tmp_path):
+    """A made-up badge name with a carriage return in it."""
+    folder = write_dump(str(tmp_path / "cr"), extra={"badges.csv": "7\tGood\rAnswer\t2020-01-01 00:00:00\t3\r\n"})
+    assert "Good\rAnswer" in {r.name for r in dump.load_dump_table(spark, folder, "badges").collect()}

@@ -52,7 +52,7 @@ def test_merges_compact_on_their_own(spark, sf001, tmp_path):
     parts = c.randomSplit([1.0] * 5, seed=9)
     for i, part in enumerate(parts):
         merged = merge_edge_weights(store, comment_edges(part, p), f"part-{i}", compact_every=2)
-    assert any(n.startswith("base-") for n in store.batches())
+    assert store.has_base()
     assert store.batches_since_base() < 2
     assert_same(merged, sf001, COMMENT_EDGES_SQL)
     again = merge_edge_weights(store, comment_edges(parts[4], p), "part-4", compact_every=2)
@@ -67,6 +67,19 @@ def test_upserts_compact_on_their_own(spark, tmp_path):
     for i, rows in enumerate(versions):
         batch = spark.createDataFrame(rows, schema).withColumn("d", F.to_timestamp_ntz("d"))
         got = upsert_latest(store, batch, f"v{i}", version_col="d", compact_every=2)
-    assert any(n.startswith("base-") for n in store.batches())
+    assert store.has_base()
     # id 1: the 2020-01-02 row beats the older 2019 row merged later; id 2: equal versions, later batch wins
     assert sorted((r.id, r.score) for r in got.collect()) == [(1, 2), (2, 5), (3, 4)]
+
+
+def test_reads_open_only_what_follows_the_base_and_any_name_works(spark, tmp_path):
+    """Batch names made up for the test, one of them like a base and one with a slash."""
+    store = BatchStore(spark, str(tmp_path / "edges"))
+    edge = spark.createDataFrame([(1, 2, 3)], "comment_user_id BIGINT, number_of_comments BIGINT, post_user_id BIGINT")
+    names = ["base-april", "a/b c%", "3"]
+    for name in names:
+        merged = merge_edge_weights(store, edge, name, compact_every=2)
+    assert store.batches() == names
+    assert [tuple(r) for r in merged.collect()] == [(1, 6, 3)]
+    folders = {f.rsplit("/", 2)[-2] for f in store.rows().inputFiles()}
+    assert len(folders) == 2

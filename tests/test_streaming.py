@@ -125,11 +125,11 @@ def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
 
 
 def test_sessions_from_snapshot_equal_batch(spark, sf001, tmp_path):
-    """A snapshot at the third batch; the restart then reads from it."""
+    """A snapshot at the first batch; the restart then reads from it."""
     result = _run_in_two_parts(spark, sf001, "comments", tmp_path,
-                               lambda f, s, o: comment_streams.commenter_sessions(spark, f, s, o, snapshot_every=3))
+                               lambda f, s, o: comment_streams.commenter_sessions(spark, f, s, o, snapshot_every=1))
     assert_same(result, sf001, comment_streams.COMMENTER_SESSIONS_SQL)
-    assert (tmp_path / "out" / "snapshots" / "batch_id=2" / "_SUCCESS").exists()
+    assert (tmp_path / "out" / "snapshots" / "batch_id=0" / "_SUCCESS").exists()
 
 
 def test_write_once_publishes_whole_folders(spark, tmp_path):
