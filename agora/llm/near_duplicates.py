@@ -112,6 +112,58 @@ def overlap(left: Column, right: Column) -> Column:
     return similarity(left, right)
 
 
+def elements(text: Column) -> Column:
+    """The text's shingles as numbers; repetitions get numbers of their own, so that multisets compare as sets."""
+    @F.arrow_udf("array<long>")
+    def numbers(texts: pa.Array) -> pa.Array:
+        parts = []
+        for _, t in chunks(texts):
+            row, element, count = shingles(t)
+            again = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            row, element = np.repeat(row, count), np.repeat(element, count)
+            element = np.where(again > 0, mix(element + again.astype(np.uint64) * GOLDEN), element)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=t.rows))]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(element[np.argsort(row, kind="stable")].view(np.int64))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+    return numbers(text)
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose texts overlap by ``least`` or more."""
+    return cut_lineage(
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .where(overlap(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
+
+
+def _possible_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of ``members`` (id, component) from different components that can overlap by ``least``.
+
+    With the elements of all texts in one order, rarest first, the first one
+    that two texts share bounds their overlap: only what follows it can be
+    shared too.  So each text sends only its first elements, and a pair needs
+    a shared one early enough in both.  Edits make elements that no other
+    text holds; heavily edited copies of one text therefore hardly ever meet.
+    """
+    sets = stored(members.join(texts, "id").select("id", "component", elements(F.col("text")).alias("elements")), "candidate-elements")
+    each = sets.select("id", "component", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    shared = each.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
+    ordered = (each.join(shared, "element").groupBy("id", "component", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("common")))
+    needed = F.ceil(F.col("size") * least - 1e-9).cast("int")
+    early = F.slice("common", 1, F.greatest(F.size("common") - needed + 1, F.lit(0)))
+    first = cut_lineage(ordered.select("id", "component", "size", F.size("common").alias("left"), F.posexplode(early).alias("at", "e"))
+                        .select("id", "component", "size", (F.col("left") - F.col("at")).alias("left"), F.col("e.element").alias("element")))
+    # Two members of an element's most frequent component need no comparison, so one side goes without it.
+    usual = first.groupBy("element").agg(F.mode("component").alias("usual"))
+    other = first.select("element", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "left")])
+    return (first.join(usual, "element").where("component != usual").join(other, "element")
+            .where((F.col("component") != F.col("other_component"))
+                   & (F.least("left", "other_left") >= (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-9))
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+
+
 def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | None:
     """id and component of every document that resembles another one.
 
@@ -121,8 +173,10 @@ def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | N
     square of the group: round by round its most central member (the one with
     the most company over all its buckets, so the least edited) is compared
     with the others and taken out.  Members found alike join one component,
-    only pairs of different components are compared, and the rounds end when
-    one finds nothing new.
+    and only pairs of different components are compared.  Once a round finds
+    hardly anything new, the members of buckets that still hold several
+    components are compared wherever their rarest shingles leave it possible
+    that they are alike, so no pair of a bucket stays undecided.
     """
     entries = distinct.select(F.explode("bands").alias("bucket"), F.col("id"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
@@ -143,21 +197,22 @@ def _linked(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame | N
         pivot = members.where("pivot").select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
         pairs = (members.join(pivot, "bucket").where("component != other_component")
                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        found = cut_lineage(
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .where(overlap(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
-        new = found.count()
-        if not new:
-            return components if mapped == known else connected_components(links)
+        found = _alike(pairs, texts, least)
         links = found if links is None else links.unionByName(found)
-        known += new
+        known += found.count()
         opened = members.where("not pivot").drop("pivot")
-        # Components only save comparisons, so a handful of new links doesn't change them before the end.
-        if known > 1.01 * mapped:
-            components, mapped = connected_components(links), known
-            opened = (opened.drop("component").join(components, "id", "left")
-                      .withColumn("component", F.coalesce("component", "id")))
+        if known <= 1.01 * mapped:
+            break
+        components, mapped = connected_components(links), known
+        opened = (opened.drop("component").join(components, "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")))
+    several = opened.groupBy("bucket").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1")
+    undecided = cut_lineage(opened.join(several, "bucket", "left_semi").select("id", "component").distinct())
+    if not undecided.isEmpty():
+        found = _alike(_possible_pairs(undecided, texts, least), texts, least)
+        links = links.unionByName(found)
+        known += found.count()
+    return components if mapped == known else connected_components(links)
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -61,6 +61,20 @@ def test_large_group_of_edited_copies_is_one_class(spark):
     assert {r.class_id for r in got} == {0}
 
 
+def test_every_pair_of_a_large_bucket_is_decided(spark):
+    base = [f"w{i}" for i in range(300)]
+
+    def edited(name, places):
+        return " ".join(f"{name}-{i}" if i in places else w for i, w in enumerate(base))
+
+    # Texts 0 and 1 are like each other, but like none of the other 60, which are alike.
+    rows = [(i, edited(i, range(10, 130, 20) if i < 2 else (150 + i, 220 + i))) for i in range(62)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one_bucket = docs.selectExpr("doc_id AS id", "array(7L) AS bands")
+    got = {r.id: r.component for r in near_duplicates._linked(one_bucket, docs, 0.8).collect()}
+    assert got == {i: 0 if i < 2 else 2 for i in range(62)}
+
+
 def test_benchmark_passages_with_edits(spark, sf0001):
     items = [r for r in read_table(spark, sf0001, "benchmark").collect() if len(r.text) > 200][:5]
     prose = "Entirely other words stand before and after the passage, as in any document. " * 3
