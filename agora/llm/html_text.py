@@ -26,6 +26,9 @@ from agora.tables import read_table
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|[^<]+|<", re.DOTALL)
 NAMES = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
+SCRIPT_MARKS = re.compile(r"<!--(-?>)?|-->|<(/?)script(?=[\s/>])", re.IGNORECASE)
+# What these hold is plain text up to their own closing tag, whatever it looks like.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe")}
 
 HIDDEN = {"script", "style", "template", "noscript", "iframe", "svg", "math", "object", "textarea", "select", "title"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -59,6 +62,28 @@ class Page:
     linked: list[int]
 
 
+def raw_end(source: str, tag: str, at: int) -> int:
+    """Where the closing tag of a RAW element begins whose text starts at ``at``; the end of the page without one.
+
+    A script that opens a comment and then a script inside it goes on after that one's end.
+    """
+    if tag != "script":
+        end = RAW[tag].search(source, at)
+        return end.start() if end else len(source)
+    comment = inner = False
+    for m in SCRIPT_MARKS.finditer(source, at):
+        if m[2] is None:
+            comment = m[0] == "<!--"
+            inner = inner and comment
+        elif not m[2]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return m.start()
+    return len(source)
+
+
 def parse(source: str) -> Page:
     """Lenient reading of HTML: unclosed, crossed and missing tags never lose text."""
     page = Page([-1], [0], [0], [(0,) * 6], [], [0])
@@ -81,7 +106,9 @@ def parse(source: str) -> Page:
         del stack[depth:]
         link = 0
 
-    for m in TOKEN.finditer(source):
+    at = 0
+    while m := TOKEN.match(source, at):
+        at = m.end()
         closing, tag, attributes = m.groups()
         if tag is None:
             if not hidden and not m[0].startswith(("<!", "<?")):
@@ -90,6 +117,8 @@ def parse(source: str) -> Page:
                     page.linked[stack[-1][1]] += len(m[0])
             continue
         tag = tag.lower()
+        if tag in RAW and not closing and not attributes.endswith("/"):
+            at = raw_end(source, tag, at)
         if hidden:
             hidden = "" if closing and tag == hidden else hidden
             continue
@@ -103,9 +132,9 @@ def parse(source: str) -> Page:
             if tag == "a":
                 link = not closing
         elif closing:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if at:
-                pop_to(at)
+            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            if opened:
+                pop_to(opened)
         else:
             end_piece()
             if stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ()):
