@@ -220,6 +220,13 @@ class ContentModel:
                 for a, p in zip(forest.first, pages)]
 
 
+# Learnt from 125 pages that mark their article; for tables with too few of those to learn from.
+GENERAL = ContentModel(
+    np.array([-1.46, 3.0, -4.16, -4.58, 0.0, 0.94, -8.12, 3.91, 2.23, -2.08, 1.55, -0.32, 0.28, 0.2]),
+    np.array([[1.8, -4.77], [1.66, 0.98]]))
+LEAST_PAGES = 20
+
+
 def train(pages: list[Page], labels: list[list[int]], steps: int = 300, rate: float = 0.5, decay: float = 1e-4) -> ContentModel:
     """Maximum likelihood by gradient ascent.
 
@@ -307,8 +314,9 @@ def labelled_pages(pages: DataFrame, sample: int = 400) -> list[str]:
 
 
 def learn_content_model(pages: DataFrame) -> ContentModel:
+    """A model of the table's own marked pages, or the general one if fewer than LEAST_PAGES are marked."""
     parsed = [parse(s) for s in labelled_pages(pages)]
-    return train(parsed, [semantic_labels(p) for p in parsed])
+    return train(parsed, [semantic_labels(p) for p in parsed]) if len(parsed) >= LEAST_PAGES else GENERAL
 
 
 def main_text(source: Column, model: ContentModel) -> Column:
