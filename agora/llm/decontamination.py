@@ -21,9 +21,9 @@ from agora.llm.word_arrays import SPACE, Texts, chunks
 from agora.tables import read_table
 
 Q = 12
-PIECE = 100
-STRIDE = 50
-ERROR_RATE = 0.05
+PIECE = 80
+STRIDE = 20
+ERROR_RATE = 0.0625
 BAND = 16
 FILTER_BITS = 21
 BLOCK_BYTES = 4 << 20
@@ -169,7 +169,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A piece is PIECE bytes of an item (or the whole of a shorter one), and up
     to ERROR_RATE of it may be edited; letters' ASCII case and kinds of white
-    space don't count.  Items under Q bytes are no evidence and match nothing;
+    space don't count.  A piece begins every STRIDE bytes, so a verbatim passage
+    of PIECE + STRIDE bytes holds one wherever it begins.  Items under Q bytes are no evidence and match nothing;
     nor do null texts.  The index of one block of items goes to every task; a
     larger benchmark takes one pass over the documents for each block.
     """

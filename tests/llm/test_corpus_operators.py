@@ -90,6 +90,17 @@ def test_benchmark_passages_with_edits(spark, sf0001):
     assert got.where("doc_id in (100, 105)").count() == 0
 
 
+def test_benchmark_passages_at_every_offset(spark):
+    draw = random.Random(7)
+    item = "".join(draw.choices("abcdefghij klmnop", k=240)).replace(" ", "x", 1)
+    length = decontamination.PIECE + decontamination.STRIDE
+    assert length <= 100
+    rows = [(at, "other words before " + item[at:at + length] + " and after") for at in range(len(item) - length + 1)]
+    got = decontamination.benchmark_matches(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == {at for at, _ in rows}
+
+
 def test_mix_reaches_targets(spark, sf001):
     rows = source_mix.source_mix(spark, sf001).collect()
     taken, largest = collections.Counter(), max(r.size for r in rows)
