@@ -33,6 +33,9 @@ SENTENCES = {
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "lgpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "agpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "lgpl21-version": "either version 2.1 of the License, or (at your option) any later version",
     "gpl3-version": "either version 3 of the License, or (at your option) any later version",
     "gpl2-version": "either version 2 of the License, or (at your option) any later version",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -44,6 +47,44 @@ SENTENCES = {
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+# Names that notices give to a licence, without "the" before them and "license" after them.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2", "Apache Software License 2.0"),
+    "MIT": ("MIT", "Expat"),
+    "BSD": ("BSD",),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"),
+    "ISC": ("ISC",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0", "EPL 1.0"),
+    "EPL-2.0": ("Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License, Version 2.0",
+                "Eclipse Public License 2.0", "EPL 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "Zlib": ("zlib",),
+    "CC0-1.0": ("CC0 1.0", "CC0"),
+    **{f"CC-{code.upper()}-{version}": (f"CC {code} {version}", f"Creative Commons {name} {version}", f"Creative Commons {name} {version} International")
+       for version in ("3.0", "4.0") for code, name in (
+           ("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial"), ("by-nd", "Attribution-NoDerivatives"),
+           ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"))},
+}
+for _short, _long, _versions in (("GPL", "General Public License", ("2", "3")), ("LGPL", "Lesser General Public License", ("2.1", "3")),
+                                 ("AGPL", "Affero General Public License", ("3",))):
+    _names = (_short, f"GNU {_short}", f"GNU {_long}", f"GNU {_long} ({_short})")
+    NAMES[_short] = _names
+    for _v in _versions:
+        _full = _v if "." in _v else f"{_v}.0"
+        NAMES[f"{_short}-{_full}"] = tuple(f"{name}{link}{number}" for name in _names for link in (" ", " v", " v ", "v", " version ")
+                                           for number in dict.fromkeys((_v, _full)))
+LICENCE_OF = {" ".join(re.findall(r"\w+", name.lower())): licence for licence, names in NAMES.items() for name in names}
+# "This project is licensed under the MIT License" and the like, wherever in a sentence.
+NOTICE = re.compile(
+    r"(?<!not\s)(?<!never\s)\b(?:(?:licen[sc]ed|released|distributed|available|published|provided)\s+under|under\s+the\s+terms\s+of|covered\s+by)\s+"
+    r"(?:the\s+terms\s+of\s+)?(?:(?:the|an?)\s+)?(" + "|".join(name.replace(" ", r"\W+") for name in sorted(LICENCE_OF, key=len, reverse=True))
+    + r")(?!\w|\.\d)(\+|(?:\W+licen[sc]e)?\W+or\W+(?:\(?at\s+your\s+option\)?\s+)?(?:any\s+)?later)?", re.IGNORECASE)
+SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*{SPDX_ID}\)*)*)", re.ASCII | re.IGNORECASE)
+SPDX_PART = re.compile(rf"\b(?:WITH[ \t]+{SPDX_ID}|(?:OR|AND)(?=[ \t])|({SPDX_ID}))", re.ASCII | re.IGNORECASE)
+
 # Licence and the identifiers that prove it, in this order.
 RULES = [
     ("Apache-2.0", ("apache-notice",)),
@@ -55,6 +96,9 @@ RULES = [
     ("ISC", ("isc-grant", "as-is-software")),
     ("GPL-3.0", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-redistribute", "gpl3-version")),
+    ("LGPL-3.0-or-later", ("lgpl-redistribute", "gpl3-version")),
+    ("LGPL-2.1-or-later", ("lgpl-redistribute", "lgpl21-version")),
+    ("AGPL-3.0-or-later", ("agpl-redistribute", "gpl3-version")),
     ("GPL-2.0-or-later", ("gpl-redistribute", "gpl2-version")),
     ("MPL-2.0", ("mpl2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc4-notice",)),
@@ -63,10 +107,13 @@ RULES = [
     ("CC-BY-4.0", ("cc-by4-long",)),
     ("CC0-1.0", ("cc0-notice",)),
     ("Unlicense", ("unlicense",)),
+    ("GPL", ("gpl-redistribute",)),
+    ("LGPL", ("lgpl-redistribute",)),
+    ("AGPL", ("agpl-redistribute",)),
 ]
 
-#: Every known sentence holds one of these, so other texts need no parsing.
-SIGNS = ("licen", "permission", "redistribut", "warranty", "unencumbered")
+#: Every known sentence and notice holds one of these, so other texts need no parsing.
+SIGNS = ("licen", "under", "covered", "permission", "redistribut", "warranty", "unencumbered")
 WORD = re.compile(r"[^\W_]+")
 BREAK = re.compile(r"[.;:,!?()\"\n|]")
 
@@ -106,10 +153,22 @@ class Recogniser:
                 i += 1
         return found
 
+    def notices(self, text: str) -> list[tuple[str, list[str], int, int]]:
+        """Licences that a notice or an SPDX line names, in the form of ``licences``."""
+        found = []
+        for m in NOTICE.finditer(text):
+            licence = LICENCE_OF[" ".join(re.findall(r"\w+", m[1].lower()))]
+            later = "-or-later" if m[2] and "GPL-" in licence else ""
+            found.append((licence + later, ["notice"], m.start(), m.end() if later else m.end(1)))
+        for line in SPDX.finditer(text):
+            found += [(m[1], ["spdx"], *m.span(1)) for m in SPDX_PART.finditer(text, *line.span(1)) if m[1]]
+        return found
+
     def licences(self, text: str) -> list[tuple[str, list[str], int, int]]:
         """Licence, its sentences, start and end for each rule met; longer rules take their sentences first."""
         left = self.sentences(text)
-        result = []
+        known = [(start, end) for _, start, end in left]
+        result = [f for f in self.notices(text) if not any(f[2] < end and start < f[3] for start, end in known)]
         for licence, rule in self.rules:
             while True:
                 picked, at = [], 0
