@@ -31,6 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
 MIN_HEX, MIN_ACCESS, MIN_ASSIGN, MIN_CANDIDATE = 16, 18, 12, 16
+# A credential often follows a name or a path: after "=", or between slashes.
+JOINT = re.compile(r"[=/]+")
 PLAIN = "plain"
 SAMPLE = 400
 
@@ -128,29 +130,52 @@ def learn_formats(examples: list[tuple[str, str]]) -> dict[str, Automaton]:
     return {k: Automaton([v for kind, v in examples if kind == k]) for k in dict.fromkeys(k for k, _ in examples)}
 
 
+def parts(value: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the value itself, of each piece between its joints, and of all that follows an equals sign."""
+    yield 0, len(value)
+    start = 0
+    for m in JOINT.finditer(value):
+        if start or m.start():
+            yield start, m.start()
+        start = m.end()
+        if "=" in m[0]:
+            yield start, len(value)
+    if start:
+        yield start, len(value)
+
+
 def secrets_in(text: Column, formats: dict[str, Automaton], margin: float = 0.5) -> Column:
     """Array of the spans (kind, start, end in characters) found in each text.
 
-    A candidate outside the fixed patterns counts as kind ``format`` if it
-    holds a digit and its likelihood for each character under some credential
-    automaton beats ordinary words by ``margin`` (natural logarithm).
+    A candidate outside the fixed patterns, or a part of it after a joint,
+    counts as kind ``format`` if it holds a digit and its likelihood for each
+    character under some credential automaton beats ordinary words by
+    ``margin`` (natural logarithm).  Of parts that overlap the likeliest counts.
     """
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         order = {k: i for i, k in enumerate((*KINDS, "format"))}
-        verdicts: dict[str, bool] = {}
+        verdicts: dict[str, list[tuple[int, int]]] = {}
+
+        def lead(value: str) -> float:
+            return max(f.score(value) for k, f in formats.items() if k != PLAIN) - formats[PLAIN].score(value)
 
-        def secret(value: str) -> bool:
+        def secrets(value: str) -> list[tuple[int, int]]:
             if PLAIN not in formats or len(formats) < 2 or not any(c.isdigit() for c in value):
-                return False
+                return []
             if value not in verdicts:
-                verdicts[value] = max(f.score(value) for k, f in formats.items() if k != PLAIN) > formats[PLAIN].score(value) + margin
+                able = {(a, b) for a, b in parts(value) if b - a >= MIN_CANDIDATE and any(c.isdigit() for c in value[a:b])}
+                chosen: list[tuple[int, int]] = []
+                for gain, a, b in sorted(((-lead(value[a:b]), a, b) for a, b in able)):
+                    if gain < -margin and not any(a < end and start < b for start, end in chosen):
+                        chosen.append((a, b))
+                verdicts[value] = chosen
             return verdicts[value]
 
         for offset, t in chunks(texts):
             for row, fixed, free in _spans(t):
-                spans = fixed + [(a, b, "format") for a, b, value in free if secret(value)]
+                spans = fixed + [(a + x, a + y, "format") for a, _, value in free for x, y in secrets(value)]
                 out[offset + row] = [{"kind": k, "start": a, "end": b} for a, b, k in sorted(spans, key=lambda s: (s[0], order[s[2]]))]
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
