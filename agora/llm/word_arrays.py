@@ -53,9 +53,12 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
 
 
 class Texts:
-    """One chunk of texts: ``data`` bytes, ``offsets`` of rows, and word spans."""
+    """One chunk of texts: ``data`` bytes, ``offsets`` of rows, and word spans.
 
-    def __init__(self, column: pa.Array):
+    ``gaps`` tells which bytes lie between words.
+    """
+
+    def __init__(self, column: pa.Array, gaps: np.ndarray = SPACE):
         column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
@@ -63,7 +66,7 @@ class Texts:
         self.data = raw[offsets[0]:offsets[-1]]
         self.offsets = offsets - offsets[0]
         self.rows = len(column)
-        word = ~SPACE[self.data]
+        word = ~gaps[self.data]
         edge = np.ones(len(word) + 1, bool)
         edge[1:-1] = word[1:] != word[:-1]
         edge[self.offsets] = True
@@ -91,7 +94,7 @@ class Texts:
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, Texts]]:
+def chunks(column: pa.Array, limit: int = CHUNK_BYTES, gaps: np.ndarray = SPACE) -> Iterator[tuple[int, Texts]]:
     """Slices of at most ``limit`` bytes (a longer text alone), each with its first row."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -102,7 +105,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, Te
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield first, Texts(column.slice(first, last - first))
+        yield first, Texts(column.slice(first, last - first), gaps)
         first = last
 
 
