@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.functions.ordering import numbered
+from agora.session import stored
 from agora.tables import read_table
 
 GRAM = 4
@@ -80,13 +81,15 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     The first document follows the last.  Documents are grouped by ranges of
     IDS_TOGETHER ids; the first of each group also visits the group before it.
+    The table of visits is stored, so that its size decides how it is joined and
+    a small one does not move the texts once more.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     group = F.floor(F.col("doc_id") / IDS_TOGETHER)
     groups = numbered(docs.groupBy(group.alias("group")).agg(F.min("doc_id").alias("first")), [], ["group"])
     last = groups.agg(F.max("position")).first()[0]
     before = groups.select("first", F.when(F.col("position") == 1, last).otherwise(F.col("position") - 1).alias("position"))
-    visits = before.join(groups.select("group", "position"), "position").select("first", "group")
+    visits = stored(before.join(groups.select("group", "position"), "position").select("first", "group"), "visits")
     own = docs.select(group.alias("group"), F.lit(False).alias("visits"), "doc_id", "text")
     visitors = docs.join(visits, F.col("doc_id").eqNullSafe(F.col("first"))).select("group", F.lit(True), "doc_id", "text")
     rows = own.union(visitors).repartition("group").withColumn("prints", fingerprint(F.col("text")))
