@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agora.llm.word_arrays import Texts, chunks
+from agora.llm.word_arrays import LOWER, Texts, chunks
 from agora.session import stored
 from agora.tables import read_table
 
@@ -38,16 +38,11 @@ QUERY_BYTES = 4 << 20
 NO_ID = -(1 << 63)
 GAPS = np.zeros(256, bool)
 GAPS[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[0x41:0x5B] += 0x20
 
 
 def terms(t: Texts) -> pa.Array:
     """All terms of a chunk of texts, in lower case."""
-    inside = np.zeros(len(t.data) + 1, np.int8)
-    np.add.at(inside, t.starts, 1)
-    np.add.at(inside, t.ends, -1)
-    letters = LOWER[t.data[np.cumsum(inside[:-1], dtype=np.int8) > 0]]
+    letters = LOWER[t.data[~GAPS[t.data]]]
     ends = np.concatenate([[0], np.cumsum(t.ends - t.starts)]).astype(np.int64)
     return pa.Array.from_buffers(pa.large_utf8(), len(t.starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
 

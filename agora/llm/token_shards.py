@@ -18,13 +18,15 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agora.llm.word_arrays import Texts, chunks
+from agora.llm.word_arrays import LOWER, SPACE, Texts, chunks
 from agora.session import cut_lineage, scratch_path
 from agora.tables import read_table
 
@@ -33,18 +35,27 @@ HEAD = "<4sBIQ"
 NO_ID = -(1 << 63)
 BLOCK_IDS = 1 << 19
 BLOCKS_PER_FILE = 64
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 ENCODE_AT_ONCE = 20_000
+WORDS_IN_A_TEXT = 200
+WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+SIGN = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F) & ~LETTER
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each."""
+    if bits in WHOLE_BYTES:
+        return ids.astype(WHOLE_BYTES[bits]).tobytes()
     flat = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :bits]
     return np.packbits(flat, bitorder="little").tobytes()
 
 
 def unpack(data: bytes | np.ndarray, bits: int, first: int, last: int) -> np.ndarray:
     """Ids number ``first`` to ``last`` (exclusive) of packed ``data``, touching their bytes only."""
+    if bits in WHOLE_BYTES:
+        return np.frombuffer(data, WHOLE_BYTES[bits], last - first, first * bits // 8).astype("<u4")
     start, end = first * bits // 8, (last * bits + 7) // 8
     flat = np.unpackbits(np.frombuffer(data, np.uint8)[start:end], bitorder="little")[first * bits - 8 * start:]
     wide = np.zeros((last - first, 32), np.uint8)
@@ -55,9 +66,10 @@ def unpack(data: bytes | np.ndarray, bits: int, first: int, last: int) -> np.nda
 class Encoder:
     """Encodes many texts at once.
 
-    With ``words_apart`` every distinct word of a batch is encoded once.  That
-    gives the ids of the whole texts for tokenizers that drop white space and
-    never merge across it.
+    With ``words_apart`` every distinct piece of a word in a chunk is encoded
+    once.  That gives the ids of the whole texts for tokenizers that drop white
+    space, ignore case, never merge across white space and begin a new token
+    wherever a digit or sign follows a letter.
     """
 
     def __init__(self, path: str, words_apart: bool):
@@ -66,35 +78,70 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words_apart = words_apart
-
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts, sizes = [], []
-        for i in range(0, len(texts), ENCODE_AT_ONCE if self.words_apart else 100):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                texts[i:i + (ENCODE_AT_ONCE if self.words_apart else 100)], add_special_tokens=False)]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) if words_apart else None
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        parts, sizes = [np.zeros(0, np.uint32)], []
+        for i in range(0, len(texts), at_once):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + at_once], add_special_tokens=False)]
             sizes += map(len, found)
-            parts.append(np.fromiter((x for ids in found for x in ids), np.uint32))
-        return np.concatenate([*parts, np.zeros(0, np.uint32)]), np.array(sizes, np.int64)
+            parts.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found))))
+        return np.concatenate(parts), np.array(sizes, np.int64)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each piece.  Pieces of letters only are one word to the tokenizer, so many of them
+        share a text, and the ids that end a word tell them apart."""
+        plain = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        if not self.ends_word.any():
+            plain[:] = False
+        words, others = pieces.filter(pa.array(plain)).to_pylist(), pieces.filter(pa.array(~plain)).to_pylist()
+        ids, _ = self._encode([" ".join(words[i:i + WORDS_IN_A_TEXT]) for i in range(0, len(words), WORDS_IN_A_TEXT)], 100)
+        last = np.flatnonzero(self.ends_word[ids]) if len(ids) else np.zeros(0, np.int64)
+        if len(last) != len(words):
+            return self._encode(pieces.to_pylist(), ENCODE_AT_ONCE)
+        more, more_sizes = self._encode(others, ENCODE_AT_ONCE)
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(last, prepend=-1), more_sizes
+        of_plain = np.repeat(plain, sizes)
+        mixed = np.zeros(len(of_plain), np.uint32)
+        mixed[of_plain], mixed[~of_plain] = ids, more
+        return mixed, sizes
+
+    def _pieces(self, t: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The words of a chunk in lower case, cut where a digit or sign follows a letter, and the pieces of each text.
+
+        Words stay as they are if the chunk holds the name of an added token, which counts as written only.
+        """
+        lower = LOWER[t.data]
+        plain = lower.tobytes()
+        as_written = any(name in plain for name in self.added)
+        cut = np.zeros(len(t.data) + 1, bool)
+        cut[1:-1] = LETTER[t.data[:-1]] & SIGN[t.data[1:]] & (not as_written)
+        cut[t.offsets] = False
+        cut = np.flatnonzero(cut)
+        starts, ends = np.sort(np.concatenate([t.starts, cut])), np.sort(np.concatenate([t.ends, cut]))
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+        letters = (t.data if as_written else lower)[~SPACE[t.data]]
+        pieces = pa.Array.from_buffers(pa.large_utf8(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        return pieces, t.n_words + np.bincount(t.row_of(cut), minlength=t.rows)
 
     def encode(self, t: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk with ``end_id`` after each text, and the number of ids of each text."""
         if self.words_apart:
-            letters = np.zeros(len(t.data) + 1, np.int8)
-            np.add.at(letters, t.starts, 1)
-            np.add.at(letters, t.ends, -1)
-            data = t.data[np.cumsum(letters[:-1], dtype=np.int8) > 0]
-            ends = np.concatenate([[0], np.cumsum(t.ends - t.starts)]).astype(np.int64)
-            words = pa.Array.from_buffers(pa.large_utf8(), len(t.starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            coded = words.dictionary_encode()
-            pieces, per_row = coded.dictionary.to_pylist(), t.n_words
+            pieces, per_row = self._pieces(t)
+            coded = pieces.dictionary_encode()
+            ids, sizes = self._encode_pieces(coded.dictionary)
             order = coded.indices.to_numpy(zero_copy_only=False)
         else:
             raw = t.data.tobytes()
-            pieces = [raw[a:b].decode() for a, b in zip(t.offsets[:-1], t.offsets[1:])]
+            ids, sizes = self._encode([raw[a:b].decode() for a, b in zip(t.offsets[:-1], t.offsets[1:])], 100)
             order, per_row = np.arange(t.rows), np.ones(t.rows, np.int64)
-        ids, sizes = self._ids(pieces)
+        order = np.insert(order, np.cumsum(per_row), len(sizes))
         ids, sizes = np.append(ids, np.uint32(end_id)), np.append(sizes, 1)
-        order = np.insert(order, np.cumsum(per_row), len(pieces))
         begin = np.cumsum(sizes) - sizes
         size = sizes[order]
         ends = np.cumsum(size)
