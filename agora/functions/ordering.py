@@ -18,15 +18,16 @@ from agora.session import stored
 ROW_BITS = 33
 
 
-def in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_ranges(df: DataFrame, order: Sequence[Column | str], cut_by: int | None = None) -> DataFrame:
     """``df`` stored in sorted order, with ``_range`` and the row's place in it, ``_row``.
 
     It has to be stored: ranges are drawn from a sample, and a second run could
     cut them elsewhere.  Rows with equal keys share a range, so ``order`` should
-    go on to columns that tell most rows apart.
+    go on to columns that tell most rows apart.  With ``cut_by`` only so many of
+    its columns cut the ranges, which keeps long texts out of the sample.
     """
     place = F.monotonically_increasing_id()
-    return stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(df.repartitionByRange(*order[:cut_by]).sortWithinPartitions(*order)
                   .select("*", F.shiftright(place, ROW_BITS).alias("_range"),
                           place.bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_row")), "ranges")
 
@@ -41,13 +42,14 @@ def before_range(ranged: DataFrame, group: Sequence[str], total: Column) -> Data
     return parts.select("_range", *group, "_first", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
 
 
-def numbered(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], out: str = "position") -> DataFrame:
+def numbered(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], out: str = "position",
+             cut_by: int | None = None) -> DataFrame:
     """Number the rows of each group from 1 in ``order``, over the whole table if ``group`` is empty.
 
     The sort key is ``group`` and then ``order``.  Nulls in ``group`` form a
-    group of their own.
+    group of their own.  ``cut_by`` counts the columns of ``order`` that ranges are cut by.
     """
-    ranged = in_ranges(df, [*group, *order])
+    ranged = in_ranges(df, [*group, *order], None if cut_by is None else len(group) + cut_by)
     starts = before_range(ranged, group, F.count(F.lit(1)))
     keys = ["_range", *group]
     a, b = ranged.alias("a"), starts.alias("b")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,16 @@ def normalized_name(c: Column) -> Column:
     return _collapse_lower(_nfc(c))
 
 
-def with_normalized_name(df: DataFrame, col: str, out: str) -> DataFrame:
+def _squeeze_lower(c: Column) -> Column:
+    return F.lower(F.regexp_replace(c, r"(?U)\s+", ""))
+
+
+def with_mention_name(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the name as it is written after an @, in Unicode NFC, lower case and without white space."""
+    return with_normalized_name(df, col, out, _squeeze_lower)
+
+
+def with_normalized_name(df: DataFrame, col: str, out: str, finish: Callable[[Column], Column] = _collapse_lower) -> DataFrame:
     """Add ``out`` = ``normalized_name(col)``, sending only non-ASCII values to Python.
 
     ASCII text is already in NFC, so those rows are normalised entirely in
@@ -47,8 +57,8 @@ def with_normalized_name(df: DataFrame, col: str, out: str) -> DataFrame:
     (pruned) input instead of a Python round trip for every row.
     """
     ascii_only = F.col(col).isNull() | ~F.col(col).rlike(r"[^\x00-\x7F]")
-    plain = df.where(ascii_only).withColumn(out, _collapse_lower(F.col(col)))
-    other = df.where(~ascii_only).withColumn(out, _collapse_lower(_nfc(F.col(col))))
+    plain = df.where(ascii_only).withColumn(out, finish(F.col(col)))
+    other = df.where(~ascii_only).withColumn(out, finish(_nfc(F.col(col))))
     return plain.unionByName(other)
 
 

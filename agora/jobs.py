@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import tables as T
-from agora.operators import approx, graph, graph_algorithms, ml, quality, stats, tags, text
+from agora.operators import approx, graph, graph_algorithms, ml, quality, related, replies, stats, tags, text, threads
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
 from agora.plans import export, report
+from agora.plans.store import BatchStore
+from agora.plans.threads import publish_threads
 from agora.session import cut_lineage, scratch_path
 
 
@@ -307,3 +309,24 @@ def post_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.comment_hour_profile(T.comments(spark, tables_dir))
+
+
+def related_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related.related_questions(T.posts(spark, tables_dir))
+
+
+def question_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_threads(BatchStore(spark, scratch_path(spark, "question-threads")), T.posts(spark, tables_dir),
+                           T.post_threads(spark, tables_dir), T.comments(spark, tables_dir), T.users(spark, tables_dir))
+
+
+def question_response_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.question_response_report(T.posts(spark, tables_dir), T.post_threads(spark, tables_dir))
+
+
+def answer_acceptance_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.answer_acceptance_latency(T.posts(spark, tables_dir), T.post_threads(spark, tables_dir))
+
+
+def comment_reply_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replies.comment_reply_graph(T.comments(spark, tables_dir), T.posts(spark, tables_dir), T.users(spark, tables_dir))

@@ -1,8 +1,8 @@
 """Access to the typed forum tables stored as Parquet.
 
 A tables folder holds ``posts.parquet``, ``comments.parquet``,
-``users.parquet``, ``badges.parquet`` and ``dump_lines.parquet``.  Readers
-select only the columns a job needs so that the scan prunes the rest.
+``users.parquet``, ``badges.parquet``, ``dump_lines.parquet`` and, for jobs
+on answers, ``post_threads.parquet``.  Readers select only the columns a job needs so that the scan prunes the rest.
 """
 
 from __future__ import annotations
@@ -36,5 +36,9 @@ def badges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "badges")
 
 
+def post_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "post_threads")
+
+
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dump_lines")

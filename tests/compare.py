@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-FORUM_VIEWS = ("posts", "comments", "users", "badges", "dump_lines")
+FORUM_VIEWS = ("posts", "post_threads", "comments", "users", "badges", "dump_lines")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
