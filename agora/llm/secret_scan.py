@@ -3,15 +3,15 @@
 Fixed patterns find assignments to names like ``token``, cloud access keys and
 long hexadecimal strings.  Formats that no pattern names are found by grammar:
 one probabilistic automaton is learnt from labelled credentials of each kind
-and one from ordinary long words, and every other long run of credential
-characters is scored by all of them.
+and one from ordinary names, paths and numbers, and every other long run of
+credential characters is scored by all of them.  Both sets of examples ship
+with the module, so what is found in a text never depends on other texts.
 """
 
 from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +45,20 @@ PUBLISHED = {
     "chat": ("xoxb-", "0123456789-" + ALPHANUMERIC, 50),
 }
 
+# Everyday words that names, paths and addresses are made of.
+ORDINARY = (
+    "about account action address after answer archive article author available backup before between blog book build business "
+    "category center change chapter city class client code collection comment community company config content control country "
+    "current daily data default design detail development document download edition education email energy error event example "
+    "family feature file final first folder function future gallery game general get global group guide health history home house "
+    "image index info international item january journal language last library life light line linux list local magazine main "
+    "manager market media member message mobile model module music name national network news number object office online open "
+    "order page paper people photo place plan point policy post power press price print process product profile project public "
+    "question read region release report request research result review right road school science search section series server "
+    "service session shop simple site small social source south sport state station story street student style summer support "
+    "system table team test theme time title topic travel type update user value version video view water week west windows winter "
+    "woman word work world year young").split()
+
 
 def _runs(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the maximal runs of at least ``least`` of these bytes within one row."""
@@ -59,6 +73,18 @@ def _runs(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, least: int
     return at[:-1][long], at[1:][long]
 
 
+def _apart(candidates: list[tuple[int, int, str]], taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The candidates that overlap no taken span.  Candidates are in order and apart from each other."""
+    free, order, i, reach = [], sorted(taken), 0, 0
+    for c in candidates:
+        while i < len(order) and order[i][0] < c[1]:
+            reach = max(reach, order[i][1])
+            i += 1
+        if reach <= c[0]:
+            free.append(c)
+    return free
+
+
 def _spans(t: Texts) -> Iterator[tuple[int, list[tuple[int, int, str]], list[tuple[int, int, str]]]]:
     """Row, fixed-pattern spans and other candidates (start, end in characters, value or kind) of rows that have any."""
     letters = np.concatenate([[0], np.cumsum((t.data & 0xC0) != 0x80, dtype=np.int64)])
@@ -81,41 +107,7 @@ def _spans(t: Texts) -> Iterator[tuple[int, list[tuple[int, int, str]], list[tup
             found += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     for row in sorted(base.keys() | others.keys()):
         fixed = base.get(row, [])
-        free = [c for c in others.get(row, []) if not any(c[0] < e and s < c[1] for s, e, _ in fixed)]
-        yield row, fixed, free
-
-
-def labelled_examples(docs: DataFrame, sample: int = SAMPLE) -> list[tuple[str, str]]:
-    """Up to ``sample`` (kind, value) pairs of each kind: pattern matches, and long words as ``plain``.
-
-    The values with the smallest hashes are taken, so the sample depends on the
-    texts alone; each task sends on no more than ``sample`` of a kind.
-    """
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[str, dict[str, int]] = {}
-        for batch in batches:
-            for _, t in chunks(batch.column("text")):
-                raw = t.data.tobytes()
-                for row, fixed, free in _spans(t):
-                    text = raw[t.offsets[row]:t.offsets[row + 1]].decode() if fixed else ""
-                    for a, b, kind in fixed:
-                        value = ASSIGN.match(text, a, b)[2] if kind == "assign" else text[a:b]
-                        best.setdefault(kind, {})[value] = zlib.crc32(value.encode())
-                    for _, _, value in free:
-                        if not any(c.isdigit() for c in value):
-                            best.setdefault(PLAIN, {})[value] = zlib.crc32(value.encode())
-                for kind, values in best.items():
-                    if len(values) > 4 * sample:
-                        best[kind] = dict(sorted(values.items(), key=lambda v: (v[1], v[0]))[:sample])
-        rows = [(k, v, h) for k, values in best.items() for v, h in sorted(values.items(), key=lambda v: (v[1], v[0]))[:sample]]
-        kind, value, order = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_pydict({"kind": pa.array(kind, pa.string()), "value": pa.array(value, pa.string()), "h": pa.array(order, pa.int64())})
-
-    found = docs.select("text").mapInArrow(collect, "kind string, value string, h long").distinct().persist()
-    kinds = [found.where(F.col("kind") == k).orderBy("h", "value").limit(sample).select("kind", "value") for k in (*KINDS, PLAIN)]
-    rows = [tuple(r) for k in kinds for r in k.collect()]
-    found.unpersist()
-    return rows
+        yield row, fixed, _apart(others.get(row, []), fixed)
 
 
 def published_examples(sample: int = SAMPLE) -> list[tuple[str, str]]:
@@ -125,6 +117,24 @@ def published_examples(sample: int = SAMPLE) -> list[tuple[str, str]]:
             for kind, (prefix, letters, n) in PUBLISHED.items() for _ in range(sample)]
 
 
+def ordinary_examples(sample: int = SAMPLE) -> list[tuple[str, str]]:
+    """Names, paths, dates and numbers as ordinary texts hold them, made of ORDINARY words."""
+    draw = random.Random(1)
+
+    def number() -> str:
+        return draw.choice([str(draw.randrange(10)), str(draw.randrange(1990, 2040)), str(draw.randrange(10**6)),
+                            f"20{draw.randrange(40):02}-{draw.randrange(1, 13):02}-{draw.randrange(1, 29):02}"])
+
+    def name() -> str:
+        joint = draw.choice(["-", "-", "_", "/", ""])
+        words = [w.capitalize() if joint == "" else w for w in draw.choices(ORDINARY, k=draw.randrange(2, 6))]
+        if draw.random() < 0.7:
+            words.insert(draw.randrange(len(words) + 1), number())
+        return joint.join(words)
+
+    return [(PLAIN, name() if i % 8 else "".join(draw.choices("0123456789-", k=draw.randrange(16, 40)))) for i in range(4 * sample)]
+
+
 def learn_formats(examples: list[tuple[str, str]]) -> dict[str, Automaton]:
     """One automaton for each kind in ``examples`` of (kind, value)."""
     return {k: Automaton([v for kind, v in examples if kind == k]) for k in dict.fromkeys(k for k, _ in examples)}
@@ -144,7 +154,7 @@ def parts(value: str) -> Iterator[tuple[int, int]]:
         yield start, len(value)
 
 
-def secrets_in(text: Column, formats: dict[str, Automaton], margin: float = 0.5) -> Column:
+def secrets_in(text: Column, formats: dict[str, Automaton], margin: float = 0.4) -> Column:
     """Array of the spans (kind, start, end in characters) found in each text.
 
     A candidate outside the fixed patterns, or a part of it after a joint,
@@ -185,10 +195,10 @@ def secrets_in(text: Column, formats: dict[str, Automaton], margin: float = 0.5)
 def find_secrets(docs: DataFrame, examples: list[tuple[str, str]] | None = None) -> DataFrame:
     """doc_id and secrets (array of kind, start, end) for every row of ``docs``; a null text has none.
 
-    Without labelled ``examples`` the formats are learnt from published shapes
-    and from the matches of the fixed patterns in ``docs``, SAMPLE of each kind.
+    Without labelled ``examples`` (kind and value, ordinary ones as kind
+    ``plain``) the formats are learnt from published shapes.
     """
-    formats = learn_formats(published_examples() + labelled_examples(docs) if examples is None else examples)
+    formats = learn_formats(published_examples() + ordinary_examples() if examples is None else examples)
     return docs.select("doc_id", secrets_in(docs["text"], formats).alias("secrets"))
 
 
