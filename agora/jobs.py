@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import tables as T
-from agora.operators import approx, graph, graph_algorithms, ml, quality, related, replies, stats, tags, text, threads
+from agora.operators import approx, graph, graph_algorithms, ml, patterns, quality, related, replies, stats, tags, text, threads
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
@@ -330,3 +330,16 @@ def answer_acceptance_latency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def comment_reply_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.comment_reply_graph(T.comments(spark, tables_dir), T.posts(spark, tables_dir), T.users(spark, tables_dir))
+
+
+def comment_graph_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = cut_lineage(_edges(spark, tables_dir))
+    return graph_algorithms.reach_estimates(_vertices(spark, tables_dir, edges), edges)
+
+
+def tag_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.tag_association_rules(T.posts(spark, tables_dir))
+
+
+def badge_award_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.badge_award_sequences(T.badges(spark, tables_dir))

@@ -12,6 +12,8 @@ Loops run until the state stops changing; no round count caps the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,3 +223,24 @@ def label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = stored(labels.join(moves, "id", "left").select("id", F.coalesce("new_label", "label").alias("label")), "labels")
     adj.unpersist()
     return labels.select("id", F.col("label").alias("community"))
+
+
+def reach_estimates(vertices: DataFrame, edges: DataFrame, hops: int = 3, precision: int = 11) -> DataFrame:
+    """id, hops and users: about how many vertices each one reaches in at most so many hops, itself included.
+
+    A vertex's set is kept as a HyperLogLog sketch of at most 2^``precision``
+    bytes, with a standard error of about 2%.  A round sends the sketches
+    backwards along the edges and merges them, so it costs one join however
+    large the sets become.
+    """
+    links = (edges.where(F.col("comment_user_id") != F.col("post_user_id"))
+             .select(F.col("comment_user_id").alias("id"), F.col("post_user_id").alias("next")))
+    reached = stored(vertices.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("seen"), F.lit(1.0).alias("users")), "reach-0")
+    rounds = []
+    for hop in range(1, hops + 1):
+        passed = links.join(reached.select(F.col("id").alias("next"), "seen"), "next").select("id", "seen", F.lit(1.0).alias("users"))
+        merged = reached.select("id", "seen", "users").union(passed).groupBy("id").agg(
+            F.hll_union_agg("seen").alias("seen"), F.max("users").alias("before"))
+        reached = stored(merged.select("id", "seen", F.greatest("before", F.hll_sketch_estimate("seen").cast("double")).alias("users")), f"reach-{hop}")
+        rounds.append(reached.select("id", F.lit(hop).alias("hops"), "users"))
+    return reduce(DataFrame.union, rounds)
