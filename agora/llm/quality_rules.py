@@ -32,12 +32,13 @@ class RepetitionRules:
     """Upper bounds on shares of a document's word characters.
 
     ``ngrams`` maps a length in words to the largest share of characters that
-    runs of this length found twice or more may cover.  ``max_symbols`` bounds
-    markup symbols (``#*$%&|<>``) for each word.
+    runs of this length found twice or more may cover.  Short runs repeat in
+    prose too, but only phrases said over and over cover half of a text, even if
+    every time another word follows.  ``max_symbols`` bounds markup symbols (``#*$%&|<>``) for each word.
     """
 
     min_words: int = 10
-    ngrams: dict[int, float] = field(default_factory=lambda: {5: 0.30, 7: 0.28, 10: 0.25})
+    ngrams: dict[int, float] = field(default_factory=lambda: {2: 0.60, 3: 0.50, 4: 0.45, 5: 0.30, 7: 0.28, 10: 0.25})
     max_dup_lines: float = 0.30
     max_symbols: float = 0.3
 
