@@ -220,11 +220,10 @@ class ContentModel:
                 for a, p in zip(forest.first, pages)]
 
 
-# Learnt from 125 pages that mark their article; for tables with too few of those to learn from.
+# Learnt with ``train`` from 125 pages that mark their article.
 GENERAL = ContentModel(
     np.array([-1.46, 3.0, -4.16, -4.58, 0.0, 0.94, -8.12, 3.91, 2.23, -2.08, 1.55, -0.32, 0.28, 0.2]),
     np.array([[1.8, -4.77], [1.66, 0.98]]))
-LEAST_PAGES = 20
 
 
 def train(pages: list[Page], labels: list[list[int]], steps: int = 300, rate: float = 0.5, decay: float = 1e-4) -> ContentModel:
@@ -309,14 +308,15 @@ def semantic_labels(page: Page) -> list[int]:
 
 def labelled_pages(pages: DataFrame, sample: int = 400) -> list[str]:
     """At most ``sample`` pages that mark their article, chosen by hash of the address."""
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
-    return [r[0] for r in marked.orderBy(F.xxhash64("url", "html")).limit(sample).select("html").collect()]
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("url", "html").alias("h"))
+    chosen = [r.h for r in marked.select("h").distinct().orderBy("h").limit(sample).collect()]
+    return [r.html for r in marked.where(F.col("h") <= chosen[-1]).dropDuplicates(["h"]).orderBy("h").collect()] if chosen else []
 
 
 def learn_content_model(pages: DataFrame) -> ContentModel:
-    """A model of the table's own marked pages, or the general one if fewer than LEAST_PAGES are marked."""
+    """A model of the table's own marked pages, for sites that GENERAL reads badly; GENERAL itself if none is marked."""
     parsed = [parse(s) for s in labelled_pages(pages)]
-    return train(parsed, [semantic_labels(p) for p in parsed]) if len(parsed) >= LEAST_PAGES else GENERAL
+    return train(parsed, [semantic_labels(p) for p in parsed]) if parsed else GENERAL
 
 
 def main_text(source: Column, model: ContentModel) -> Column:
@@ -332,7 +332,7 @@ def main_text(source: Column, model: ContentModel) -> Column:
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Main text of every page."""
+    """Main text of every page.  One model reads all tables, so a page's text never depends on other pages."""
     pages = read_table(spark, tables_dir, "pages")
-    return (pages.select("page_id", "url", main_text(pages["html"], learn_content_model(pages)).alias("text"))
+    return (pages.select("page_id", "url", main_text(pages["html"], GENERAL).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
