@@ -15,7 +15,8 @@ from agora.operators import approx, graph, graph_algorithms, ml, patterns, quali
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
-from agora.plans import export, report
+from agora.plans import export, report, share
+from agora.plans.duplicates import merge_duplicate_questions
 from agora.plans.store import BatchStore
 from agora.plans.threads import publish_threads
 from agora.session import cut_lineage, scratch_path
@@ -343,3 +344,15 @@ def tag_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def badge_award_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.badge_award_sequences(T.badges(spark, tables_dir))
+
+
+def duplicate_question_merge(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Write the tables with repeated questions merged to ``out_folder`` (by default a new work folder)."""
+    return merge_duplicate_questions(T.posts(spark, tables_dir), T.post_threads(spark, tables_dir), T.comments(spark, tables_dir),
+                                     out_folder or scratch_path(spark, "merged-questions"))
+
+
+def forum_anonymous_release(spark: SparkSession, tables_dir: str, secret: str, out_folder: str | None = None) -> DataFrame:
+    """Write the forum as a dump without its users' identities to ``out_folder`` (by default a new work folder)."""
+    return share.anonymous_release({t: T.read_table(spark, tables_dir, t) for t in T.FORUM_TABLES}, secret,
+                                   out_folder or scratch_path(spark, "anonymous-release"))

@@ -62,17 +62,15 @@ def _sharing_rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
             .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
 
 
-def near_duplicate_questions(posts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """Question pairs whose shingle sets have Jaccard index >= ``min_similarity``.
+def _similar_sets(posts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """``members`` (rep, id) and ``similar`` (rep_a, rep_b, similarity) of the questions' shingle sets.
 
     Shingle sets are built once and checkpointed, since every later step
     reads them.  Questions with identical shingle sets are collapsed to one
     representative per distinct set (keyed by a SHA-256 of the sorted set),
-    so a flood of copies is compared once, not once per pair; their member
-    pairs are listed at the end, at similarity 1.0 within a set and at the
-    set pair's similarity across two sets.  Candidates share a rare shingle
-    and have sizes that allow the similarity; the exact Jaccard index of each
-    candidate decides, so the result is complete and exact.
+    so a flood of copies is compared once, not once per pair.  Candidates
+    share a rare shingle and have sizes that allow the similarity; the exact
+    Jaccard index of each candidate decides, so the result is complete and exact.
     """
     sh = question_shingles(posts).where(F.size("sh") > 0)
     keyed = cut_lineage(sh.select("id", "sh", F.sha2(F.array_join(F.array_sort("sh"), "|"), 256).alias("set_key")))
@@ -84,7 +82,27 @@ def near_duplicate_questions(posts: DataFrame, min_similarity: float = 0.8) -> D
                .select("rep_a", "rep_b",
                        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
                .where(F.col("similarity") >= min_similarity))
-    members = keyed.join(reps.select("set_key", "rep"), "set_key").select("rep", "id")
+    return keyed.join(reps.select("set_key", "rep"), "set_key").select("rep", "id"), similar
+
+
+def duplicate_question_links(posts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Links (a, b) that join all questions of at least ``min_similarity``, directly or through others.
+
+    A question is linked to the lowest id with the same shingles, and only
+    those lowest ids to each other, so copies never meet pair by pair.
+    """
+    members, similar = _similar_sets(posts, min_similarity)
+    return (members.where("rep != id").select(F.col("rep").alias("a"), F.col("id").alias("b"))
+            .unionByName(similar.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))))
+
+
+def near_duplicate_questions(posts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Question pairs whose shingle sets have Jaccard index >= ``min_similarity``.
+
+    Pairs of copies are listed at similarity 1.0 within a shingle set and at
+    the set pair's similarity across two sets.
+    """
+    members, similar = _similar_sets(posts, min_similarity)
     ma = members.select(F.col("rep").alias("rep_a"), F.col("id").alias("id_a"))
     mb = members.select(F.col("rep").alias("rep_b"), F.col("id").alias("id_b"))
     across = (similar.join(ma, "rep_a").join(mb, "rep_b")

@@ -5,7 +5,8 @@ A dump folder holds ``posts.csv``, ``comments.csv``, ``users.csv`` and
 record split on every tab, with no quoting; a line starting with its file's
 header prefix is a header wherever it appears.  Fields past the schema's
 width are ignored.  A line with too few fields or a malformed field is *bad*:
-typed reads leave it out and the quarantine lists it with a reason.
+typed reads leave it out and the quarantine lists it with a reason.  Typed
+tables can be written back as such a folder.
 
 All typing is built-in column expressions over ``spark.read.text``, so the
 scan splits across the cluster (plain text) and decoding is code-generated.
@@ -223,3 +224,29 @@ def dump_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def as_lines(table_rows: DataFrame, table: str) -> DataFrame:
+    """``table_rows`` as lines of their dump file, in column ``line``; nulls become ``NULL``.
+
+    The format has no quoting, so tabs and line breaks in plain text become spaces.
+    """
+    def raw(field: Field) -> Column:
+        c = F.col(field.name)
+        if field.kind in ("timestamp", "date"):
+            return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
+        if field.kind == "base64":
+            # Some Spark versions break the result into lines.
+            return F.translate(F.base64(F.encode(c, "UTF-8")), "\r\n", "")
+        if isinstance(table_rows.schema[field.name].dataType, ArrayType):
+            c = F.concat(F.lit("<"), F.array_join(c, "><"), F.lit(">"))
+        return F.translate(c.cast("string"), "\t\r\n", "   ")
+
+    fields = [F.coalesce(raw(f), F.lit("NULL")) for f in DUMP_FILES[table].fields]
+    return table_rows.select(F.concat_ws("\t", *fields).alias("line"))
+
+
+def write_dump(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write typed tables as a dump folder in plain text, replacing the files of an earlier one."""
+    for table, rows in tables.items():
+        as_lines(rows, table).write.mode("overwrite").text(f"{folder.rstrip('/')}/{DUMP_FILES[table].file_name}")
