@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm.word_arrays import SPACE, Texts, chunks
+from agora.session import stored
 from agora.tables import read_table
 
 Q = 12
@@ -26,7 +27,9 @@ STRIDE = 20
 ERROR_RATE = 0.0625
 BAND = 16
 FILTER_BITS = 21
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+#: Stands for what lies outside a row; no UTF-8 text holds this byte.
+OUTSIDE = 0xFF
 
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[ord("A"):ord("Z") + 1] += 32
@@ -50,8 +53,16 @@ class Pieces:
     def __init__(self, items: list[tuple[int, str]]):
         self.item, self.data, self.edits, self.least = [], [], [], []
         codes, piece, place = [], [], []
+        self.short: dict[bytes, list[int]] = {}
         for item, text in items:
-            data = FOLD[np.frombuffer((text or "").strip().encode(), np.uint8)]
+            data = FOLD[np.frombuffer((text or "").encode(), np.uint8)]
+            inked = np.flatnonzero(data != ord(" "))
+            if not len(inked):
+                continue
+            data = data[inked[0]:inked[-1] + 1]
+            if len(data) < Q:
+                self.short.setdefault(data.tobytes(), []).append(item)
+                continue
             last = max(len(data) - PIECE, 0)
             for start in sorted({*range(0, last, STRIDE), last}):
                 own = data[start:start + PIECE]
@@ -61,8 +72,8 @@ class Pieces:
                     continue
                 found = qgrams(own)
                 codes.append(found)
-                piece.append(np.full(len(found), len(self.item)))
-                place.append(np.arange(len(found)))
+                piece.append(np.full(len(found), len(self.item), np.int32))
+                place.append(np.arange(len(found), dtype=np.uint8))
                 self.item.append(item)
                 self.data.append(own)
                 self.edits.append(edits)
@@ -70,8 +81,9 @@ class Pieces:
         codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
         order = np.argsort(codes, kind="stable")
         self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
-        self.piece = np.concatenate([*piece, np.zeros(0, np.int64)])[order]
-        self.place = np.concatenate([*place, np.zeros(0, np.int64)])[order]
+        self.first, self.count = self.first.astype(np.int32), self.count.astype(np.int32)
+        self.piece = np.concatenate([*piece, np.zeros(0, np.int32)])[order]
+        self.place = np.concatenate([*place, np.zeros(0, np.uint8)])[order]
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.codes >> np.uint64(64 - FILTER_BITS)] = True
         self.edits, self.least = np.array(self.edits, np.int64), np.array(self.least, np.int64)
@@ -85,19 +97,28 @@ class Pieces:
         slot = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         same = self.codes[slot] == codes[at]
         at, slot = at[same], slot[same]
-        times = self.count[slot]
+        times = self.count[slot].astype(np.int64)
         each = np.repeat(self.first[slot] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        at, piece, place = np.repeat(at, times), self.piece[each], self.place[each]
+        at, piece, place = np.repeat(at, times), self.piece[each].astype(np.int64), self.place[each]
         diagonal = at - place + PIECE
         # Bands of 2 * BAND diagonals, each half over the next, so that some band holds a whole match.
         width = (len(data) + PIECE) // BAND + 3
-        keys = np.concatenate([piece * width + diagonal // BAND, piece * width + diagonal // BAND + 1])
-        keys, hits = np.unique(keys, return_counts=True)
-        piece, band = keys // width, keys % width
+        # A q-gram counts for its own row only, since short rows lie side by side in one band.
+        own = (t.row_of(at) * len(self.item) + piece) * width + diagonal // BAND
+        keys, hits = np.unique(np.concatenate([own, own + 1]), return_counts=True)
+        pair, band = keys // width, keys % width
+        row, piece = pair // len(self.item), pair % len(self.item)
         enough = hits >= self.least[piece]
-        piece, low = piece[enough], (band[enough] - 1) * BAND - PIECE
-        row = t.row_of(np.clip(low + BAND, 0, max(len(data) - 1, 0)))
-        return row, piece, low
+        return row[enough], piece[enough], (band[enough] - 1) * BAND - PIECE
+
+    def whole(self, t: Texts, data: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Row and item of each row that is, but for white space around it, an item too short for q-grams."""
+        if self.short:
+            filled = np.flatnonzero(t.n_words)
+            start, end = t.starts[t.first_word[filled]], t.ends[t.first_word[filled + 1] - 1]
+            for i in np.flatnonzero(end - start < Q):
+                for item in self.short.get(data[start[i]:end[i]].tobytes(), ()):
+                    yield int(filled[i]), item
 
 
 def banded_distance(pieces: list[np.ndarray], regions: list[np.ndarray], band: int) -> np.ndarray:
@@ -107,7 +128,7 @@ def banded_distance(pieces: list[np.ndarray], regions: list[np.ndarray], band: i
     in the band; all pairs advance one row at a time together.
     """
     longest = max(map(len, pieces))
-    text = np.zeros((len(pieces), longest + band + 1), np.uint8)
+    text = np.full((len(pieces), longest + band + 1), OUTSIDE, np.uint8)
     for i, r in enumerate(regions):
         text[i, :len(r)] = r[:text.shape[1]]
     lengths = np.array([*map(len, pieces)])
@@ -124,6 +145,15 @@ def banded_distance(pieces: list[np.ndarray], regions: list[np.ndarray], band: i
     return result
 
 
+def _region(data: np.ndarray, begin: int, end: int, first: int, last: int) -> np.ndarray:
+    """data[begin:end] of a row that spans first:last.
+
+    Places before the row are filled, so that a piece that lost its first
+    letters there still lies on its diagonal; text of other rows never helps.
+    """
+    return np.concatenate([np.full(max(first - begin, 0), OUTSIDE, np.uint8), data[max(begin, first):min(end, last)]])
+
+
 def _matches(pieces: Pieces):
     schema = pa.schema([("doc_id", pa.int64()), ("item", pa.int64()), ("edits", pa.int64()), ("pieces", pa.int64())])
 
@@ -136,16 +166,14 @@ def _matches(pieces: Pieces):
                 best: dict[tuple[int, int], dict[int, int]] = {}
                 for i in range(0, len(row), 2000):
                     part = slice(i, i + 2000)
-                    begin = np.clip(low[part], 0, len(data))
-                    # Text of other rows must not help, so each region ends with its row.
-                    begin = np.maximum(begin, t.offsets[row[part]])
                     own = [pieces.data[p] for p in piece[part]]
-                    near = [data[b:min(b + len(p) + 3 * BAND, t.offsets[r + 1])] for b, p, r in zip(begin, own, row[part])]
+                    near = [_region(data, b, b + len(p) + 3 * BAND, *t.offsets[r:r + 2]) for b, p, r in zip(low[part], own, row[part])]
                     for r, p, e in zip(row[part], piece[part], banded_distance(own, near, 2 * BAND + 6)):
                         if e <= pieces.edits[p]:
                             found = best.setdefault((int(r), pieces.item[p]), {})
                             found[int(p)] = min(int(e), found.get(int(p), PIECE))
                 rows = [(ids[offset + r].as_py(), item, sum(p.values()), len(p)) for (r, item), p in best.items()]
+                rows += [(ids[offset + r].as_py(), item, 0, 1) for r, item in pieces.whole(t, data)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), k) for c, k in zip(zip(*rows) if rows else [()] * 4, schema.types)], schema=schema)
     return find
@@ -170,16 +198,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A piece is PIECE bytes of an item (or the whole of a shorter one), and up
     to ERROR_RATE of it may be edited; letters' ASCII case and kinds of white
     space don't count.  A piece begins every STRIDE bytes, so a verbatim passage
-    of PIECE + STRIDE bytes holds one wherever it begins.  Items under Q bytes are no evidence and match nothing;
-    nor do null texts.  The index of one block of items goes to every task; a
-    larger benchmark takes one pass over the documents for each block.
+    of PIECE + STRIDE bytes holds one wherever it begins.  An item under Q bytes
+    matches only a document that is equal to it; items without a word and null
+    texts match nothing.  The index of one block of items (about 130 bytes for
+    each of its BLOCK_BYTES) goes to every task and is dropped when the block's
+    matches are stored; a larger benchmark takes one pass over the documents
+    for each block.
     """
     found = None
     sc = docs.sparkSession.sparkContext
     for items in _blocks(benchmark):
         index = sc.broadcast(Pieces(items))
-        part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _from_broadcast(index), "doc_id long, item long, edits long, pieces long")
+        part = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+            _from_broadcast(index), "doc_id long, item long, edits long, pieces long"), "benchmark-matches")
+        index.destroy()
         found = part if found is None else found.unionByName(part)
     if found is None:
         found = docs.sparkSession.createDataFrame([], "doc_id long, item long, edits long, pieces long")

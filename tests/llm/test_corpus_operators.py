@@ -101,6 +101,31 @@ def test_benchmark_passages_at_every_offset(spark):
     assert {r.doc_id for r in got.collect()} == {at for at, _ in rows}
 
 
+def test_edited_items_are_found_wherever_they_stand(spark):
+    draw = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    items = ["".join(draw.choices(letters, k=80)) for _ in range(20)]
+    rows = []
+    for n in range(600):
+        text = items[n % 20]
+        for _ in range(draw.randrange(5)):
+            at = draw.choice([0, 0, len(text) - 1, draw.randrange(len(text))])
+            text = text[:at] + draw.choice(["", "#", text[at] + "#"]) + text[at + 1:]
+        around = draw.choice([0, 0, 1, 2, 30]), draw.choice([0, 1, 40])
+        rows.append((n, "".join(draw.choices(letters, k=around[0])) + text + "".join(draw.choices(letters, k=around[1]))))
+    got = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1),
+                                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(n, n % 20) for n in range(600)}
+
+
+def test_short_items_match_equal_documents(spark):
+    texts = ["twelve bytes", "Four", " four\n", "four more", "", None, "twelve bytez"] * 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "twelve bytes"), (2, "four"), (3, " "), (4, None), (5, "FOUR ")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert got == {(i, item) for i, t in enumerate(texts) for item in {0: (1,), 1: (2, 5), 2: (2, 5)}.get(i % 7, ())}
+
+
 def test_mix_reaches_targets(spark, sf001):
     rows = source_mix.source_mix(spark, sf001).collect()
     taken, largest = collections.Counter(), max(r.size for r in rows)
