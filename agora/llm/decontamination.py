@@ -200,7 +200,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     space don't count.  A piece begins every STRIDE bytes, so a verbatim passage
     of PIECE + STRIDE bytes holds one wherever it begins.  An item under Q bytes
     matches only a document that is equal to it; items without a word and null
-    texts match nothing.  The index of one block of items (about 130 bytes for
+    texts match nothing.  The index of one block of items (about 40 bytes for
     each of its BLOCK_BYTES) goes to every task and is dropped when the block's
     matches are stored; a larger benchmark takes one pass over the documents
     for each block.

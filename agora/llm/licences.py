@@ -3,13 +3,17 @@
 Every known sentence has an identifier.  A document becomes the sequence of
 identifiers of the known sentences in it, and each licence has rules: ordered
 sequences of identifiers that prove it.  A reformatted licence (new line
-breaks, case, punctuation, numbering) still gives the same sequence.
+breaks, case, punctuation, numbering) still gives the same sequence.  Notices
+are sentences too, made of a lead ("licensed under the terms of") and a name.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +51,39 @@ SENTENCES = {
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+# Whole licence texts: the title or first sentence, and the sentences that may be the last.
+TEXTS = {
+    "GPL-1.0": ("GNU General Public License Version 1, February 1989", "gnu-terms-end", "gnu-all-there-is"),
+    "GPL-2.0": ("GNU General Public License Version 2, June 1991", "gnu-terms-end", "gnu-use-lesser", "gnu-use-library"),
+    "GPL-3.0": ("GNU General Public License Version 3, 29 June 2007", "gnu-terms-end", "gnu-use-lesser"),
+    "LGPL-2.0": ("GNU Library General Public License Version 2, June 1991", "gnu-terms-end", "gnu-all-there-is"),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1, February 1999", "gnu-terms-end", "gnu-all-there-is"),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3, 29 June 2007", "lgpl3-proxy"),
+    "AGPL-3.0": ("GNU Affero General Public License Version 3, 19 November 2007", "gnu-terms-end", "agpl-more-information"),
+    "GFDL-1.1": ("GNU Free Documentation License Version 1.1, March 2000", "gfdl-examples"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002", "gfdl-examples"),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008", "gfdl-examples"),
+    "Artistic-1.0": ("The intent of this document is to state the conditions under which a Package may be copied", "artistic-as-is"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "mpl11-exhibit"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "mpl2-exhibit"),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004", "gnu-terms-end", "apache-limitations"),
+    "CC0-1.0": ("CC0 1.0 Universal", "cc0-no-duty"),
+}
+CLOSINGS = {
+    "gnu-terms-end": "END OF TERMS AND CONDITIONS",
+    "gnu-all-there-is": "That's all there is to it",
+    "gnu-use-lesser": "use the GNU Lesser General Public License instead of this License",
+    "gnu-use-library": "use the GNU Library General Public License instead of this License",
+    "lgpl3-proxy": "that proxy's public statement of acceptance of any version is permanent authorization for you to choose that version for the Library",
+    "agpl-more-information": "For more information on this, and how to apply and follow the GNU AGPL",
+    "gfdl-examples": "to permit their use in free software",
+    "artistic-as-is": "THIS PACKAGE IS PROVIDED \"AS IS\" AND WITHOUT ANY EXPRESS OR IMPLIED WARRANTIES",
+    "mpl11-exhibit": "You should use the text of this Exhibit A rather than the text found in the Original Code Source Code for Your Modifications",
+    "mpl2-exhibit": "This Source Code Form is \"Incompatible With Secondary Licenses\", as defined by the Mozilla Public License, v. 2.0",
+    "apache-limitations": "See the License for the specific language governing permissions and limitations under the License",
+    "cc0-no-duty": "Affirmer understands and acknowledges that Creative Commons is not a party to this document and has no duty or obligation with respect to this CC0 or use of the Work",
+}
+
 # Names that notices give to a licence, without "the" before them and "license" after them.
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2", "Apache Software License 2.0"),
@@ -76,11 +113,10 @@ for _short, _long, _versions in (("GPL", "General Public License", ("2", "3")),
         NAMES[f"{_short}-{_full}"] = tuple(f"{name}{link}{number}" for name in _names for link in (" ", " v", " v ", "v", " version ")
                                            for number in dict.fromkeys((_v, _full)))
 LICENCE_OF = {" ".join(re.findall(r"\w+", name.lower())): licence for licence, names in NAMES.items() for name in names}
-# "This project is licensed under the MIT License" and the like, wherever in a sentence.
-NOTICE = re.compile(
-    r"(?<!not\s)(?<!never\s)\b(?:(?:licen[sc]ed|released|distributed|available|published|provided)\s+under|under\s+the\s+terms\s+of|covered\s+by)\s+"
-    r"(?:the\s+terms\s+of\s+)?(?:(?:the|an?)\s+)?(" + "|".join(name.replace(" ", r"\W+") for name in sorted(LICENCE_OF, key=len, reverse=True))
-    + r")(?!\w|\.\d)(\+|(?:\W+licen[sc]e)?\W+or\W+(?:\(?at\s+your\s+option\)?\s+)?(?:any\s+)?later)?", re.IGNORECASE)
+# What comes before the name in "This project is licensed under the MIT License" and the like.
+LEADS = [f"{verb} under{terms}" for verb in ("licensed", "licenced", "released", "distributed", "available", "published", "provided")
+         for terms in ("", " the terms of")] + ["under the terms of", "covered by", "covered by the terms of"]
+LATER = re.compile(r"\+|(?:\W+licen[sc]e)?\W+or\W+(?:\(?at\s+your\s+option\)?\s+)?(?:any\s+)?later", re.IGNORECASE)
 SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
 SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*{SPDX_ID}\)*)*)", re.ASCII | re.IGNORECASE)
 SPDX_PART = re.compile(rf"\b(?:WITH[ \t]+{SPDX_ID}|(?:OR|AND)(?=[ \t])|({SPDX_ID}))", re.ASCII | re.IGNORECASE)
@@ -110,10 +146,12 @@ RULES = [
     ("GPL", ("gpl-redistribute",)),
     ("LGPL", ("lgpl-redistribute",)),
     ("AGPL", ("agpl-redistribute",)),
+    *((licence, (f"text {licence}",)) for licence in TEXTS),
+    *((licence + later, (f"notice {licence}{later}",)) for licence in NAMES for later in ("", "-or-later")),
 ]
 
 #: Every known sentence and notice holds one of these, so other texts need no parsing.
-SIGNS = ("licen", "under", "covered", "permission", "redistribut", "warranty", "unencumbered")
+SIGNS = ("licen", "under", "covered", "permission", "redistribut", "warranty", "unencumbered", "cc0 1.0")
 WORD = re.compile(r"[^\W_]+")
 BREAK = re.compile(r"[.;:,!?()\"\n|]")
 
@@ -124,67 +162,115 @@ def normal(text: str) -> str:
 
 class Recogniser:
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES):
-        self.known = {normal(s): name for name, s in sentences.items()}
+        self.notices = {f"{lead} {article}{name}": f"notice {licence}" for name, licence in LICENCE_OF.items()
+                        for lead in LEADS for article in ("", "the ", "a ", "an ")}
+        self.known = self.notices | {normal(first): f"text {licence}" for licence, (first, *_) in TEXTS.items()}
+        self.known |= {normal(s): name for name, s in (CLOSINGS | sentences).items()}
         self.order = sorted(self.known)
         self.firsts = {s.split(" ", 1)[0] for s in self.known}
+        self.leads = {s.split(" ", 1)[0] for s in LEADS}
         self.rules = sorted(rules, key=lambda r: -len(r[1]))
 
     def sentences(self, text: str) -> list[tuple[str, int, int]]:
-        """Identifier, start and end of each known sentence; one may begin after any punctuation or line break."""
+        """Identifier, start and end of each known sentence, in order and without overlap.
+
+        A sentence may begin after any punctuation or line break, a notice
+        anywhere but after "not" or "never".
+        """
         words = list(WORD.finditer(text))
         found, i = [], 0
         while i < len(words):
-            best = None
-            if words[i][0].lower() in self.firsts and (i == 0 or BREAK.search(text, words[i - 1].end(), words[i].start())
-                                                       or not text[words[i - 1].end():words[i].start()].isspace()):
+            best, first = None, words[i][0].lower()
+            if first in self.firsts:
+                begins = (i == 0 or BREAK.search(text, words[i - 1].end(), words[i].start()) is not None
+                          or not text[words[i - 1].end():words[i].start()].isspace())
+                notice = first in self.leads and (i == 0 or words[i - 1][0].lower() not in ("not", "never"))
                 so_far, j = "", i
-                while j < len(words):
+                while (begins or notice) and j < len(words):
                     so_far += (" " if so_far else "") + words[j][0].lower()
                     at = bisect_left(self.order, so_far)
                     if at == len(self.order) or not self.order[at].startswith(so_far):
                         break
                     j += 1
-                    if so_far in self.known:
-                        best = (self.known[so_far], words[i].start(), words[j - 1].end(), j)
+                    name, end = self.known.get(so_far), words[j - 1].end()
+                    if name and name.startswith("notice "):
+                        # "GPL 2" is not the name in "GPL 2.1".
+                        if notice and not re.match(r"_|\.\d", text[end:end + 2]):
+                            best = name, words[i].start(), end, j
+                    elif name and begins:
+                        best = name, words[i].start(), end, j
             if best:
-                found.append(best[:3])
-                i = best[3]
+                name, start, end, i = best
+                if name.startswith("notice ") and "GPL-" in name and (later := LATER.match(text, end)):
+                    name, end = f"{name}-or-later", later.end()
+                found.append((name, start, end))
             else:
                 i += 1
         return found
 
-    def notices(self, text: str) -> list[tuple[str, list[str], int, int]]:
-        """Licences that a notice or an SPDX line names, in the form of ``licences``."""
-        found = []
-        for m in NOTICE.finditer(text):
-            licence = LICENCE_OF[" ".join(re.findall(r"\w+", m[1].lower()))]
-            later = "-or-later" if m[2] and "GPL-" in licence else ""
-            found.append((licence + later, ["notice"], m.start(), m.end() if later else m.end(1)))
-        for line in SPDX.finditer(text):
-            found += [(m[1], ["spdx"], *m.span(1)) for m in SPDX_PART.finditer(text, *line.span(1)) if m[1]]
-        return found
+    def texts(self, found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+        """Licence, first and last sentence (as places in ``found``) of each whole licence text.
+
+        A text reaches to the last of its closing sentences before the next
+        text.  What it says in between, such as how to apply it, is its own.
+        """
+        opens = [k for k, f in enumerate(found) if f[0].startswith("text ")]
+        for first, after in zip(opens, [*opens[1:], len(found)]):
+            licence = found[first][0].removeprefix("text ")
+            last = next((k for k in range(after - 1, first, -1) if found[k][0] in TEXTS[licence][1:]), None)
+            if last is not None:
+                yield licence, first, last
 
     def licences(self, text: str) -> list[tuple[str, list[str], int, int]]:
-        """Licence, its sentences, start and end for each rule met; longer rules take their sentences first."""
-        left = self.sentences(text)
-        known = [(start, end) for _, start, end in left]
-        result = [f for f in self.notices(text) if not any(f[2] < end and start < f[3] for start, end in known)]
+        """Licence, its sentences, start and end of each whole text and each rule met.
+
+        Longer rules take their sentences first; each sentence proves one licence.
+        """
+        found = self.sentences(text)
+        result, places, inside = [], defaultdict(list), 0
+        for licence, first, last in self.texts(found):
+            result.append((licence, [found[first][0], found[last][0]], found[first][1], found[last][2]))
+            for k in range(inside, first):
+                places[found[k][0]].append(k)
+            inside = last + 1
+        for k in range(inside, len(found)):
+            places[found[k][0]].append(k)
+        whole = [r[2:] for r in result]
         for licence, rule in self.rules:
-            while True:
-                picked, at = [], 0
-                for name in rule:
-                    at = next((k for k in range(at, len(left)) if left[k][0] == name), None)
-                    if at is None:
-                        break
-                    picked.append(at)
-                    at += 1
-                if len(picked) < len(rule):
-                    break
-                result.append((licence, list(rule), left[picked[0]][1], left[picked[-1]][2]))
-                left = [s for k, s in enumerate(left) if k not in picked]
+            taken = set()
+            for picked in _in_order([places.get(name, []) for name in rule]):
+                result.append((licence, list(rule), found[picked[0]][1], found[picked[-1]][2]))
+                taken.update(picked)
+            for name in rule if taken else ():
+                places[name] = [k for k in places[name] if k not in taken]
+        for line in SPDX.finditer(text):
+            at = bisect_left(whole, (line.end(),)) - 1
+            if at < 0 or whole[at][1] <= line.start():
+                result += [(m[1], ["spdx"], *m.span(1)) for m in SPDX_PART.finditer(text, *line.span(1)) if m[1]]
         return sorted(result, key=lambda r: r[2])
 
 
+def _in_order(places: list[list[int]]) -> Iterator[list[int]]:
+    """Rising picks, one of each list, each pick used once; every list is read once."""
+    at = [0] * len(places)
+    while True:
+        picked = []
+        for n, own in enumerate(places):
+            while at[n] < len(own) and picked and own[at[n]] < picked[-1]:
+                at[n] += 1
+            if at[n] == len(own):
+                return
+            picked.append(own[at[n]])
+            at[n] += 1
+        yield picked
+
+
+@cache
+def recogniser() -> Recogniser:
+    """One recogniser for all batches of a worker."""
+    return Recogniser()
+
+
 FOUND = pa.list_(pa.struct([("licence", pa.string()), ("sentences", pa.list_(pa.string())), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -192,11 +278,11 @@ def licences_in(text: Column) -> Column:
     """Array of the licences found in each text; empty for a null text."""
     @F.arrow_udf("array<struct<licence: string, sentences: array<string>, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
-        recogniser, out = Recogniser(), []
+        out = []
         for text in texts:
             text = text.as_py() or ""
             low = text.lower()
-            found = recogniser.licences(text) if any(s in low for s in SIGNS) else []
+            found = recogniser().licences(text) if any(s in low for s in SIGNS) else []
             out.append([dict(zip(("licence", "sentences", "start", "end"), f)) for f in found])
         return pa.array(out, FOUND)
 
