@@ -8,10 +8,12 @@ read-back).  These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import tables as T
-from agora.operators import approx, graph, graph_algorithms, ml, patterns, quality, related, replies, stats, tags, text, threads
+from agora.operators import approx, forecast, graph, graph_algorithms, ml, patterns, quality, related, replies, stats, tags, text, threads
 from agora.operators import badges as badge_ops
 from agora.operators import posts as post_ops
 from agora.operators import users as user_ops
@@ -356,3 +358,8 @@ def forum_anonymous_release(spark: SparkSession, tables_dir: str, secret: str, o
     """Write the forum as a dump without its users' identities to ``out_folder`` (by default a new work folder)."""
     return share.anonymous_release({t: T.read_table(spark, tables_dir, t) for t in T.FORUM_TABLES}, secret,
                                    out_folder or scratch_path(spark, "anonymous-release"))
+
+
+def commenter_return_forecast(spark: SparkSession, tables_dir: str, until: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Chance that each past commenter comments again in the quarter that begins on ``until``."""
+    return forecast.return_forecast(T.comments(spark, tables_dir), T.posts(spark, tables_dir), T.badges(spark, tables_dir), until)
