@@ -78,14 +78,13 @@ def hop_distances(edges: DataFrame, source: int) -> DataFrame:
     return reached
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly.
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), D
-    the rank held by vertices without out-edges.  Iterates until the L1
-    change of the rank vector is below ``tol`` (default 1e-8 / N, floored
-    at 1e-15); the remaining error is at most d / (1 - d) times that
-    change.  Each round is one Spark job: the aggregation that measures the
+    the rank held by vertices without out-edges.  Iterates until no rank
+    changes by more than ``tol`` of itself, a limit that means the same for
+    any number of vertices and lies far above rounding noise.  Each round is one Spark job: the aggregation that measures the
     change also yields the next round's dangling mass.  Ranks are persisted
     between rounds and checkpointed every few rounds.
     """
@@ -97,7 +96,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     if n == 0:
         flagged.unpersist()
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
-    tol = tol if tol is not None else max(1e-8 / n, 1e-15)
     trans = (edges.join(out_w, edges["comment_user_id"] == out_w["id"])
              .select(F.col("comment_user_id").alias("src"), F.col("post_user_id").alias("id"),
                      (F.col("number_of_comments") / F.col("W")).alias("p"))).persist()
@@ -116,7 +114,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = new.persist()
         delta, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).collect()[0]
         ranks = cut_lineage(new.drop("old")) if rounds % CHECKPOINT_EVERY == 0 else new.drop("old")
         if held is not None:

@@ -131,3 +131,4 @@ def test_communities_form(spark, sf001):
     ids = [r.id for r in rows]
     assert len(ids) == len(set(ids))
     assert {r.community for r in rows} <= set(ids)
+    assert len({r.community for r in rows}) < len(ids)
