@@ -62,7 +62,7 @@ def with_places(leaves: DataFrame) -> DataFrame:
     directory = (a.join(b, (F.col("a._range") == F.col("b._range")) & F.col("a.lang").eqNullSafe(F.col("b.lang")))
                  .select(F.col("a.lang").alias("_lang"), F.col("word").alias("_word"), "bits", "further",
                          (F.col("_inside") + F.col("_before")).alias("_rows_before")))
-    sizes = words.groupBy(F.col("lang").alias("_of")).agg(F.sum("rows").alias("size"))
+    sizes = stored(words.groupBy(F.col("lang").alias("_of")).agg(F.sum("rows").alias("size")), "sizes")
     lower_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
     copies_below = F.aggregate("further", F.lit(0).cast("long"), lambda total, f: total + F.when(
         f["doc_id"] < F.col("doc_id"), f["rows"]).otherwise(F.lit(0)))
@@ -86,18 +86,38 @@ def _beside(nodes: Column, at: Column) -> Column:
                     F.array_join(F.slice(nodes, at + 2, FANOUT - 1 - nth), "").alias("after"))
 
 
+def _levels(blocks: DataFrame) -> DataFrame:
+    """Add ``level0``, the hashes of each block's ``slots``, and the levels above them up to its top."""
+    level = with_computed(blocks, "level0", F.col("slots.hash"))
+    for i in range(LEVELS_AT_ONCE):
+        below = F.col(f"level{i}")
+        level = with_computed(level, f"level{i + 1}", F.when(F.col("size") > FANOUT ** i, _parents(below)).otherwise(below))
+    return level
+
+
 def climb(nodes: DataFrame, kept: list[str]) -> DataFrame:
     """Reduce each ``tree`` of ``nodes`` (tree, place, size, hash and ``kept``) to its root.
 
     Returns tree, place, hash and ``kept`` with ``path``, the siblings at each
-    level from the node up, and the tree's ``root``.
+    level from the node up, and the tree's ``root``.  ``nodes`` should be a
+    stored table, since it is read twice: for the tops of the blocks, and again
+    for the paths once everything above is known.  A block with all its paths
+    is far larger than its rows, so it only ever exists one at a time in a task.
     """
-    slots = nodes.groupBy("tree", "size", F.floor(F.col("place") / SLOTS).alias("block")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "hash", *kept))).alias("slots"))
-    level = with_computed(slots, "level0", F.col("slots.hash"))
-    for i in range(LEVELS_AT_ONCE):
-        below = F.col(f"level{i}")
-        level = with_computed(level, f"level{i + 1}", F.when(F.col("size") > FANOUT ** i, _parents(below)).otherwise(below))
+    def in_blocks(columns: list[str]) -> DataFrame:
+        return nodes.groupBy("tree", "size", F.floor(F.col("place") / SLOTS).alias("block")).agg(
+            F.array_sort(F.collect_list(F.struct("place", "hash", *columns))).alias("slots"))
+
+    top = F.element_at(f"level{LEVELS_AT_ONCE}", 1)
+    blocks = in_blocks(kept)
+    high = (nodes.agg(F.max("size")).first()[0] or 0) > SLOTS
+    if high:
+        tops = stored(_levels(in_blocks([])).select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / SLOTS).alias("size"),
+                                                    top.alias("hash")), "tops")
+        above = stored(climb(tops, []).select(F.col("tree").alias("_tree"), F.col("place").alias("_block"),
+                                              F.col("path").alias("above"), "root"), "above")
+        blocks = (blocks.join(above, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("block") == F.col("_block")))
+                  .drop("_tree", "_block"))
 
     def siblings(slot: Column) -> Column:
         at = (slot["place"] % SLOTS).cast("int")
@@ -105,30 +125,23 @@ def climb(nodes: DataFrame, kept: list[str]) -> DataFrame:
                  for i in range(LEVELS_AT_ONCE)]
         return F.filter(F.array(*found), lambda s: s.isNotNull())
 
-    blocks = level.select("tree", "size", "block", F.element_at(f"level{LEVELS_AT_ONCE}", 1).alias("top"), F.transform(
-        "slots", lambda s: F.struct(s.alias("node"), siblings(s).alias("path"))).alias("nodes"))
-    if (nodes.agg(F.max("size")).first()[0] or 0) > SLOTS:
-        blocks = stored(blocks, "blocks")
-        above = climb(blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / SLOTS).alias("size"),
-                                    F.col("top").alias("hash")), [])
-        above = above.select(F.col("tree").alias("_tree"), F.col("place").alias("_block"), F.col("path").alias("above"), "root")
-        blocks = blocks.join(above, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("block") == F.col("_block")))
-    else:
-        blocks = blocks.withColumn("root", F.col("top")).withColumn("above", F.slice(F.col("nodes")[0]["path"], 1, 0))
-    return (blocks.select("tree", "above", "root", F.explode("nodes").alias("n"))
-            .select("tree", "n.node.*", F.concat("n.path", "above").alias("path"), "root"))
+    level = _levels(blocks)
+    rows = level.select("tree", *(["above", "root"] if high else [top.alias("root")]), F.explode(F.transform(
+        "slots", lambda s: F.struct(s.alias("node"), siblings(s).alias("path")))).alias("n"))
+    return rows.select("tree", "n.node.*", (F.concat("n.path", "above") if high else F.col("n.path")).alias("path"), "root")
 
 
 def manifest(leaves: DataFrame) -> DataFrame:
     """Each of ``leaves`` (lang, doc_id, leaf, ...) with ``subroot``, ``root`` and ``path``, its siblings up to the root."""
     kept = [c for c in leaves.columns if c not in ("lang", "leaf")]
-    placed = with_places(leaves).withColumnsRenamed({"lang": "tree", "leaf": "hash"})
+    placed = stored(with_places(leaves).withColumnsRenamed({"lang": "tree", "leaf": "hash"}), "placed")
     rows = stored(climb(placed, kept), "language-trees")
     languages = rows.where("place = 0").select(F.lit(0).alias("tree"), "root", F.col("tree").alias("lang"))
     whole = languages.select("tree", F.col("root").alias("hash"), "lang",
                              (F.row_number().over(Window.partitionBy("tree").orderBy("lang")) - 1).cast("long").alias("place"),
                              F.count(F.lit(1)).over(Window.partitionBy("tree")).alias("size"))
-    top = climb(whole, ["lang"]).select(F.col("lang").alias("_lang"), F.col("path").alias("above"), F.col("root").alias("whole"))
+    top = stored(climb(stored(whole, "languages"), ["lang"])
+                 .select(F.col("lang").alias("_lang"), F.col("path").alias("above"), F.col("root").alias("whole")), "language-paths")
     return (rows.join(top, F.col("tree").eqNullSafe(F.col("_lang")))
             .select(F.col("tree").alias("lang"), *kept, F.col("hash").alias("leaf"), F.col("root").alias("subroot"),
                     F.col("whole").alias("root"), F.concat("path", "above").alias("path")))

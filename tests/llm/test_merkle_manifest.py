@@ -6,7 +6,10 @@ import collections
 import hashlib
 import zlib
 
+from pyspark.sql import functions as F
+
 from agora.llm import merkle_manifest
+from agora.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -76,3 +79,17 @@ def test_one_row_and_none(spark, tmp_out):
     got = run(spark, [(5, "only", "en", "a", 4)], f"{tmp_out}/one")
     assert got[0][1] == got[0][2] == got[0][3] and got[0][4] == digest("")
     assert run(spark, [], f"{tmp_out}/none") == []
+
+
+def test_stored_rows_stay_small(spark, tmp_out, monkeypatch):
+    """Readers take thousands of rows at once, so no stored row may hold the paths of a whole block."""
+    longest = []
+
+    def measured(df, name):
+        table = stored(df, name)
+        longest.append(table.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] or 0)
+        return table
+
+    monkeypatch.setattr(merkle_manifest, "stored", measured)
+    assert len(run(spark, [(i, f"Text {i}", "en", "a", i) for i in range(600)], tmp_out)) == 600
+    assert max(longest) < 10_000
