@@ -6,6 +6,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -50,3 +51,18 @@ def odd_dir() -> str:
 @pytest.fixture
 def tmp_out():
     return tempfile.mkdtemp(prefix="agora-out-")
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Runs a function and returns the bytes of shuffle files that it leaves on disk."""
+    folders = [str(f) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {p: p.stat().st_size for folder in folders for p in pathlib.Path(folder).rglob("shuffle_*.data")}
+
+    def measured(run) -> int:
+        before = files()
+        run()
+        return sum(size for p, size in files().items() if p not in before)
+    return measured
