@@ -86,17 +86,18 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     changes by more than ``tol`` of itself, a limit that means the same for
     any number of vertices and lies far above rounding noise.  Each round is one Spark job: the aggregation that measures the
     change also yields the next round's dangling mass.  Ranks are persisted
-    between rounds and checkpointed every few rounds.
+    between rounds and checkpointed every few rounds.  Tables of vertices are
+    joined by merging: a broadcast would pass them through the driver each round.
     """
     spark = vertices.sparkSession
     out_w = edges.groupBy(F.col("comment_user_id").alias("id")).agg(F.sum("number_of_comments").alias("W"))
-    flagged = (vertices.select("id").join(out_w, "id", "left")
+    flagged = (vertices.select("id").join(out_w.hint("merge"), "id", "left")
                .select("id", F.col("W").isNull().alias("dangling"))).persist()
     n = flagged.count()
     if n == 0:
         flagged.unpersist()
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
-    trans = (edges.join(out_w, edges["comment_user_id"] == out_w["id"])
+    trans = (edges.join(out_w.hint("merge"), edges["comment_user_id"] == out_w["id"])
              .select(F.col("comment_user_id").alias("src"), F.col("post_user_id").alias("id"),
                      (F.col("number_of_comments") / F.col("W")).alias("p"))).persist()
     ranks = cut_lineage(flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
@@ -105,11 +106,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     held = None
     while True:
         rounds += 1
-        contrib = (trans.join(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")), "src")
+        contrib = (trans.join(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")).hint("merge"), "src")
                    .groupBy("id").agg(F.sum(F.col("p") * F.col("r")).alias("c")))
         base = (1 - damping) / n + damping * dangling_mass / n
         new = (ranks.select("id", "dangling", F.col("rank").alias("old"))
-               .join(contrib, "id", "left")
+               .join(contrib.hint("merge"), "id", "left")
                .select("id", "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = new.persist()

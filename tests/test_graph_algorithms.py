@@ -10,6 +10,8 @@ import pytest
 from compare import duckdb_rows
 from conftest import data_root
 from agora import jobs
+from agora.operators import graph_algorithms
+from agora.session import cut_lineage
 from agora.operators import graph
 
 FOLDERS = ["sf0.01", "odd"]
@@ -132,3 +134,15 @@ def test_communities_form(spark, sf001):
     assert len(ids) == len(set(ids))
     assert {r.community for r in rows} <= set(ids)
     assert len({r.community for r in rows}) < len(ids)
+
+
+def test_pagerank_sends_no_table_of_vertices_through_the_driver(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return cut_lineage(df)
+
+    monkeypatch.setattr(graph_algorithms, "cut_lineage", explained)
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 2), (1, 4, 1)], "comment_user_id long, number_of_comments long, post_user_id long")
+    graph_algorithms.pagerank(spark.range(1, 5), edges)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
