@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,13 @@ def test_topic_mixtures(spark, sf001):
         else:
             assert sum(r.topic_mixture) == pytest.approx(1.0, abs=1e-6)
             assert 1 <= r.top_topic <= len(r.topic_mixture)
+
+
+def test_common_words_are_not_sent_for_every_question(spark, shuffled):
+    """Made-up questions: 30 words that all of them may use, and 200 tags."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{w}" for w in rng.sample(range(30), 15)), "", f"<t{i % 200}>") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, title string, body string, tags string")
+    found = []
+    sent = shuffled(lambda: found.extend(ml.tag_recommender(df.where("id < 2000"), df.where("id >= 2000").drop("tags")).collect()))
+    assert len(found) == 3000 and sent < 2_000_000
