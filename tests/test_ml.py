@@ -73,6 +73,13 @@ def test_activity_clusters_fixed_point(spark, sf001):
         assert all(abs(a - b) <= 1e-6 for a, b in zip(mean, centers[c]))
 
 
+def test_cluster_rounds_read_stored_features(spark, sf0001, monkeypatch):
+    plans, fit = [], ml.KMeans.fit
+    monkeypatch.setattr(ml.KMeans, "fit", lambda self, df: plans.append(df._jdf.queryExecution().toString()) or fit(self, df))
+    jobs.user_activity_clustering(spark, sf0001)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_topic_mixtures(spark, sf001):
     rows = jobs.body_topic_model(spark, sf001).collect()
     assert len(rows) == posts(spark, sf001).count()
