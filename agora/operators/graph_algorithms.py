@@ -21,6 +21,7 @@ from agora.operators.components import connected_components
 from agora.session import cut_lineage, stored
 
 CHECKPOINT_EVERY = 3
+FEW_SHARE = 10
 
 
 def simple_undirected(edges: DataFrame) -> DataFrame:
@@ -164,25 +165,33 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     is read from a per-vertex histogram of neighbour values (one row per
     distinct value), so a hub's neighbour list is never sorted in one task.
     Vertices whose only edge is a self-loop get 0.
+
+    Once few values fall in a round, the next one computes only the vertices
+    that lost support: those with a neighbour whose value fell below theirs.
+    Tables of all vertices are joined by merging, not through the driver.
     """
-    adj = both_directions(simple_undirected(edges)).persist()
+    adj = stored(both_directions(simple_undirected(edges)), "neighbours")
     deg = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
-    core = cut_lineage(endpoints(edges).join(deg, "id", "left")
-                       .select("id", F.coalesce("core", F.lit(0)).alias("core")))
+    core = stored(endpoints(edges).join(deg, "id", "left")
+                  .select("id", F.coalesce("core", F.lit(0)).alias("core")), "cores")
+    few = core.count() // FEW_SHARE
     w = Window.partitionBy("id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    links = adj
     while True:
-        nb = (adj.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
+        nb = (links.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")).hint("merge"), "dst")
               .groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("k")))
         h = (nb.withColumn("atleast", F.sum("k").over(w))
              .groupBy("id").agg(F.max(F.least(F.col("atleast"), F.col("c"))).cast("int").alias("h")))
-        lowered = F.least("core", F.coalesce("h", F.lit(0)))
-        new = cut_lineage(core.join(h, "id", "left")
-                          .select("id", lowered.alias("core"), (lowered != F.col("core")).alias("changed")))
-        changed = new.where("changed").limit(1).count()
-        core = new.select("id", "core")
-        if changed == 0:
+        fallen = stored(core.join(h.hint("merge"), "id").where("h < core").select("id", F.col("core").alias("was"), F.col("h").alias("now")), "fallen")
+        n = fallen.count()
+        if n == 0:
             break
-    adj.unpersist()
+        core = stored(core.join(fallen.hint("merge"), "id", "left").select("id", F.coalesce("now", "core").alias("core")), "cores")
+        links = adj
+        if n <= few:
+            unsure = (adj.join(fallen.withColumnRenamed("id", "dst"), "dst")
+                      .join(core.withColumnRenamed("id", "src").hint("merge"), "src").where("now < core and core <= was"))
+            links = adj.join(stored(unsure.select("src").distinct(), "unsure"), "src", "left_semi")
     return core
 
 

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from conftest import data_root
@@ -146,3 +147,15 @@ def test_pagerank_sends_no_table_of_vertices_through_the_driver(spark, monkeypat
     graph_algorithms.pagerank(spark.range(1, 5), edges)
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_core_numbers_leave_settled_vertices_alone(spark, shuffled):
+    """A large ring of settled vertices with a tail that comes off one vertex a round."""
+    ring, tail = 200_000, 8
+    edges = spark.range(ring + tail).select(F.col("id").alias("comment_user_id"), F.lit(1).alias("number_of_comments"),
+                                            F.when(F.col("id") == ring - 1, 0).otherwise(F.col("id") + 1).alias("post_user_id"))
+    edges = edges.union(spark.createDataFrame([(0, 1, ring)], edges.schema))
+    found = []
+    sent = shuffled(lambda: found.extend(graph_algorithms.core_numbers(edges).groupBy("core").count().collect()))
+    assert {r.core: r["count"] for r in found} == {1: tail + 1, 2: ring}
+    assert sent < 4_000_000
