@@ -80,6 +80,25 @@ def test_cluster_rounds_read_stored_features(spark, sf0001, monkeypatch):
     assert len(plans) == 1 and "Join" not in plans[0]
 
 
+def test_topics_are_fitted_by_many_tasks_and_measured_by_the_words_of_a_post(spark, monkeypatch):
+    """Made-up posts that arrive in one partition."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(20) + 20 * (i % 3)}" for _ in range(i % 30))) for i in range(300)]
+    tables, fit, measure, found = [], ml.LDA.fit, ml._perplexity, []
+
+    def measured(mixed, topics):
+        found.append((measure(mixed, topics), mixed.collect(), topics / topics.sum(axis=0)))
+        return found[-1][0]
+
+    monkeypatch.setattr(ml.LDA, "fit", lambda self, df: tables.append(df.select("post_id").rdd.glom().map(len).collect()) or fit(self, df))
+    monkeypatch.setattr(ml, "_perplexity", measured)
+    ml.body_topics(spark.createDataFrame(rows, "id int, body string").coalesce(1), k=3, features=256)
+    assert all(sum(size > 0 for size in sizes) > 1 for sizes in tables)
+    for value, posts_, chances in found:
+        words = [(n, float(chances[w] @ r.topicDistribution.toArray())) for r in posts_ for w, n in zip(r.tf.indices, r.tf.values)]
+        assert value == pytest.approx(-sum(n * math.log(p) for n, p in words) / sum(n for n, _ in words))
+
+
 def test_topic_mixtures(spark, sf001):
     rows = jobs.body_topic_model(spark, sf001).collect()
     assert len(rows) == posts(spark, sf001).count()
