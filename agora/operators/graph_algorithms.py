comment_graph_triangles: make each pair of neighbours once

Symptom: CPU time and shuffle grow faster than the comments, since pairs of neighbours outnumber the edges more and more.
Evidence: with 454,530 comments, 5,982,532 pairs were shuffled and sorted to look up 256,997 edges; half of them were in an order that no edge has.
Fix: carry the degree along and make only pairs that run from lower to higher, as the edges do; compute the distinct edges and the degrees once.
Effect: at 1 GB of input CPU 528 -> 363 s, shuffle 1.01 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 413 -> 245 MB; at 6 GB of input CPU 1591 -> 913 s, shuffle 6.21 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 596 -> 604 MB; with hot keys, at 1 GB of input CPU 386 -> 312 s, shuffle 0.59 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 241 -> 174 MB.

@@ -136,20 +136,20 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     Edges are oriented from the endpoint of lower (degree, id) to the
     higher one, so each triangle is found exactly once: as two out-edges of
     its lowest vertex, closed by the third edge.  A vertex has at most about
-    sqrt(2m) out-edges, so a hub makes few pairs.
+    sqrt(2m) out-edges, so a hub makes few pairs.  The closing edge runs from
+    lower to higher too, so pairs are made in that order only.
     """
-    und = simple_undirected(edges)
-    deg = both_directions(und).groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d"))
-    da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
-    db = deg.select(F.col("v").alias("b"), F.col("d").alias("db"))
-    lower_first = F.struct("da", "a") < F.struct("db", "b")
+    und = cut_lineage(simple_undirected(edges))
+    deg = cut_lineage(both_directions(und).groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d")))
+    da = deg.select(F.col("v").alias("a"), F.struct("d", "v").alias("rank_a"))
+    db = deg.select(F.col("v").alias("b"), F.struct("d", "v").alias("rank_b"))
     oriented = cut_lineage(und.join(da, "a").join(db, "b")
-                           .select(F.when(lower_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                                   F.when(lower_first, F.col("b")).otherwise(F.col("a")).alias("v")))
-    e1 = oriented.select(F.col("u").alias("x"), F.col("v").alias("y"))
-    e2 = oriented.select(F.col("u").alias("x"), F.col("v").alias("z"))
+                           .select(F.least("rank_a", "rank_b").alias("low"), F.greatest("rank_a", "rank_b").alias("high"))
+                           .select(F.col("low.v").alias("u"), F.col("high.v").alias("v"), F.col("high.d").alias("d")))
+    e1 = oriented.select(F.col("u").alias("x"), F.col("v").alias("y"), F.col("d").alias("dy"))
+    e2 = oriented.select(F.col("u").alias("x"), F.col("v").alias("z"), F.col("d").alias("dz"))
     e3 = oriented.select(F.col("u").alias("y"), F.col("v").alias("z"))
-    tri = e1.join(e2, "x").where("y != z").join(e3, ["y", "z"])
+    tri = e1.join(e2, "x").where(F.struct("dy", "y") < F.struct("dz", "z")).select("x", "y", "z").join(e3, ["y", "z"])
     per_vertex = (tri.select(F.explode(F.array("x", "y", "z")).alias("id"))
                   .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     return (endpoints(edges).join(per_vertex, "id", "left")

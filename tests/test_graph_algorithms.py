@@ -159,3 +159,28 @@ def test_core_numbers_leave_settled_vertices_alone(spark, shuffled):
     sent = shuffled(lambda: found.extend(graph_algorithms.core_numbers(edges).groupBy("core").count().collect()))
     assert {r.core: r["count"] for r in found} == {1: tail + 1, 2: ring}
     assert sent < 4_000_000
+
+
+def test_triangles_pair_neighbours_once(spark, shuffled):
+    """Everyone linked to everyone: the pairs of neighbours far outnumber the edges."""
+    n = 150
+    ids = spark.range(1, n + 1)
+    edges = ids.select(F.col("id").alias("comment_user_id"), F.lit(1).alias("number_of_comments")).crossJoin(ids.withColumnRenamed("id", "post_user_id"))
+    found = []
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more edges than can be broadcast
+    try:
+        sent = shuffled(lambda: found.extend(graph_algorithms.triangle_counts(edges).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert {(r.id, r.triangles) for r in found} == {(i, (n - 1) * (n - 2) // 2) for i in range(1, n + 1)}
+    assert sent < 6_000_000
+
+
+def test_triangles_of_odd_edges(spark):
+    """Repeated, mutual, one-sided and looped edges, one without an owner, and none at all."""
+    rows = [(1, 1, 2), (1, 1, 2), (2, 1, 1), (2, 1, 3), (3, 1, -1), (3, 1, 1), (4, 2, 4), (5, 1, None)]
+    schema = "comment_user_id long, number_of_comments long, post_user_id long"
+    got = {r.id: r.triangles for r in graph_algorithms.triangle_counts(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, -1: 0, 4: 0, 5: 0, None: 0}
+    assert graph_algorithms.triangle_counts(spark.createDataFrame([], schema)).count() == 0
