forum_anonymous_release: work out new ids and split dump lines once

Symptom: writing the release takes many times the CPU time of reading its tables, and most of it goes into reading the written posts and comments back.
Evidence: the plan split each line anew for every field that it read or tested (52 times for a post), and the new ids were shuffled again for each of the four tables.
Fix: the dump reader splits a line once and takes all fields from that; the new ids are stored and joined to each table. All readers of dumps gain from the first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2090 -> 850 s, shuffle 1.08 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.00 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 9875 -> 3362 s, shuffle 6.64 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 18.87 -> 18.87 GB, longest task 100 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1916 -> 722 s, shuffle 1.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.99 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.ordering import numbered
+from agora.session import stored
 from agora.sources import dump
 
 #: The column of each table that names a user.
@@ -64,7 +65,7 @@ def anonymous_release(tables: dict[str, DataFrame], secret: str, out_folder: str
     what links old and new ids, so keep them private.  Returns kind, post_id,
     user_id and text of every post and comment, as released.
     """
-    ids = released_ids(tables, secret)
+    ids = stored(released_ids(tables, secret), "released-ids")
 
     def renamed(table: str) -> DataFrame:
         rows, column = tables[table], USER_COLUMNS[table]

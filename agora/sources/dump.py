@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, ArrayType, TimestampNTZType
 
 from agora.functions import fields as dec
+from agora.functions.arrays import with_computed
 from agora.session import path_exists
 
 
@@ -110,9 +111,8 @@ def _decode(kind: str, raw: Column) -> tuple[Column, Column]:
     return dec.plain_text(raw)
 
 
-def _typed_columns(spec: DumpFile, line: Column) -> tuple[list[Column], Column]:
-    """Typed field columns and the reason a line is bad (null when good)."""
-    parts = F.split(line, "\t", -1)
+def _typed_columns(spec: DumpFile, parts: Column) -> tuple[list[Column], Column]:
+    """Typed field columns of a split line and the reason it is bad (null when good)."""
     width = len(spec.fields)
     values: list[Column] = []
     reason = F.when(F.size(parts) < width, F.concat(F.size(parts).cast("string"), F.lit(f" fields, {width} needed")))
@@ -136,12 +136,14 @@ def classify(lines: DataFrame, table: str, line_col: str = "line") -> DataFrame:
     """Data lines of one dump file with typed fields, the raw line and ``reason``.
 
     Header lines are dropped.  ``reason`` is null for a good line and names
-    the first failure otherwise.  Other columns of ``lines`` are kept.
+    the first failure otherwise.  Other columns of ``lines`` are kept.  A line
+    is split once, not anew for each field that is read or tested.
     """
     spec = DUMP_FILES[table]
     line = F.col(line_col)
-    values, reason = _typed_columns(spec, line)
-    return lines.where(~is_header(spec, line)).select("*", *values, reason.alias("reason"))
+    values, reason = _typed_columns(spec, F.col("_parts"))
+    return (with_computed(lines.where(~is_header(spec, line)), "_parts", F.split(line, "\t", -1))
+            .select("*", *values, reason.alias("reason")).drop("_parts"))
 
 
 def typed(lines: DataFrame, table: str, line_col: str = "line") -> DataFrame:

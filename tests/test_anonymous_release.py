@@ -59,3 +59,18 @@ def test_lines_are_the_inverse_of_typed_rows(spark, sf0001):
     for table, spec in dump.DUMP_FILES.items():
         rows = dump.typed(lines.where(lines.file_name == spec.file_name), table)
         assert rows.exceptAll(dump.typed(dump.as_lines(rows, table), table)).count() == 0
+
+
+def test_new_ids_are_worked_out_once(spark, sf0001, tmp_out, monkeypatch, capsys):
+    """The tables are renamed by a stored list of ids, not by one made anew for each table."""
+    write = dump.write_dump
+
+    def explained(tables, folder):
+        for rows in tables.values():
+            rows.explain()
+        write(tables, folder)
+
+    monkeypatch.setattr(dump, "write_dump", explained)
+    jobs.forum_anonymous_release(spark, sf0001, "first", tmp_out)
+    plans = capsys.readouterr().out
+    assert plans.count("released-ids") >= len(FORUM_TABLES) and "sha2" not in plans

@@ -142,3 +142,17 @@ def test_carriage_return_inside_a_field_stays(spark, tmp_path):
     """A made-up badge name with a carriage return in it."""
     folder = write_dump(str(tmp_path / "cr"), extra={"badges.csv": "7\tGood\rAnswer\t2020-01-01 00:00:00\t3\r\n"})
     assert "Good\rAnswer" in {r.name for r in dump.load_dump_table(spark, folder, "badges").collect()}
+
+
+def test_each_line_is_split_once(spark, capsys):
+    # Made-up lines: a good one, a header, one with a bad number, one too short, one with a field too many.
+    lines = ["1\t2\tYQ==\t2020-01-02 03:04:05\t7", '"PostId"\tx', "1\tx\tYQ==\t2020-01-02 03:04:05\t7", "1\t2", "", "3\t4\t\t2020-01-02 03:04:05\t-1\tmore"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate([*lines, None])], "i int, line string")
+    found = dump.classify(df, "comments")
+    assert found.columns == ["i", "line", "post_id", "score", "text", "creation_date", "user_id", "reason"]
+    assert {r.i: (r.post_id, r.text, r.user_id, r.reason) for r in found.collect()} == {
+        0: (1, "a", 7, None), 2: (1, "a", 7, "bad int in score"), 3: (1, None, None, "2 fields, 5 needed"),
+        4: (None, None, None, "1 fields, 5 needed"), 5: (3, "", -1, None)}
+    capsys.readouterr()
+    dump.typed(df, "comments").explain()
+    assert capsys.readouterr().out.count("split(") == 1
