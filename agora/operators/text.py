duplicate_question_merge: shuffle the words of a question once

Symptom: finding repeated questions shuffles several times as much as the job reads.
Evidence: every question's three-word sequences, which repeat each word three times, were shuffled three times at 72 to 75 MB, and their hashes once more just to count them, to score a few hundred pairs in the end.
Fix: shuffle the words instead, once, and build the sequences from them where needed; count and pick shared sequences after one shuffle; score candidates against only the questions they name. Sequences are read by position, as slice() copied all words for each of them. near_duplicate_questions gains too.
Effect: at 1 GB of input CPU 775 -> 691 s, shuffle 3.86 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 411 -> 336 MB; at 6 GB of input CPU 3203 -> 2403 s, shuffle 24.41 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 57 -> 37 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 892 -> 615 s, shuffle 3.86 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 411 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.arrays import with_computed
 from agora.functions.text import body_words
-from agora.session import cut_lineage
+from agora.session import cut_lineage, stored
 
 
 def post_body_word_counts(posts: DataFrame) -> DataFrame:
@@ -25,21 +25,25 @@ GROUP BY word
 """
 
 
-def shingles(word_array: Column, n: int = 3) -> Column:
+SHINGLE_WORDS = 3
+
+
+def shingles(word_array: Column, n: int = SHINGLE_WORDS) -> Column:
     """Distinct n-word sequences of a word array (empty when shorter than n).
 
     ``word_array`` should be a plain column (see ``arrays.with_computed``).
     """
     size = F.size(word_array)
-    grams = F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.concat_ws(" ", F.slice(word_array, i, n)))
+    # Not slice(), which copies the whole array each time.
+    grams = F.transform(F.sequence(F.lit(0), size - n), lambda i: F.concat_ws(" ", *[F.get(word_array, i + k) for k in range(n)]))
     return F.when(size >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
 def question_shingles(posts: DataFrame) -> DataFrame:
-    """(id, shingles) for questions: 3-word sequences of title then body."""
+    """id, words ``w`` and shingles ``sh`` of questions: 3-word sequences of title then body."""
     q = posts.where(F.col("post_type_id") == 1).select("id", "title", "body")
     w = F.concat(body_words(F.coalesce(F.col("title"), F.lit(""))), body_words(F.coalesce(F.col("body"), F.lit(""))))
-    return with_computed(q, "w", w).select("id", shingles(F.col("w")).alias("sh"))
+    return with_computed(q, "w", w).select("id", "w", shingles(F.col("w")).alias("sh"))
 
 
 def _sharing_rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -48,12 +52,13 @@ def _sharing_rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
     A set of n shingles can lack at most n - ceil(t * n) of a partner's, so two
     similar sets share one of the n - ceil(t * n) + 1 shingles that are rarest
     over all sets.  Phrases common to many questions are never among those, so
-    they make no candidates, and no similar pair is missed.
+    they make no candidates, and no similar pair is missed.  One shuffle brings
+    the sets of a shingle together, both to count them and to keep those it is shared by.
     """
     grams = sets.select("rep", F.size("sh").alias("n"), F.explode("sh").alias("s")).select("rep", "n", F.xxhash64("s").alias("h"))
-    shared = grams.groupBy("h").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = grams.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("sets > 1")
     own = Window.partitionBy("rep")
-    found = grams.join(shared, "h").select(
+    found = shared.select(
         "rep", "n", "h", (F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "h"))).alias("place"))
     rare = found.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * min_similarity - 1e-9) + 1).select("rep", "n", "h")
     a, b = rare.alias("a"), rare.alias("b")
@@ -65,22 +70,27 @@ def _sharing_rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
 def _similar_sets(posts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
     """``members`` (rep, id) and ``similar`` (rep_a, rep_b, similarity) of the questions' shingle sets.
 
-    Shingle sets are built once and checkpointed, since every later step
-    reads them.  Questions with identical shingle sets are collapsed to one
+    Questions with identical shingle sets are collapsed to one
     representative per distinct set (keyed by a SHA-256 of the sorted set),
     so a flood of copies is compared once, not once per pair.  Candidates
     share a rare shingle and have sizes that allow the similarity; the exact
     Jaccard index of each candidate decides, so the result is complete and exact.
+
+    Between steps a set travels as its question's words, which hold each word
+    once where the shingles hold it three times.  Candidates are stored first
+    and only the sets that they name are joined to them.
     """
-    sh = question_shingles(posts).where(F.size("sh") > 0)
-    keyed = cut_lineage(sh.select("id", "sh", F.sha2(F.array_join(F.array_sort("sh"), "|"), 256).alias("set_key")))
-    reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("sh", "id").alias("sh"))
-    candidates = _sharing_rare_shingles(reps, min_similarity)
-    sa = reps.select(F.col("rep").alias("rep_a"), F.col("sh").alias("sa"))
-    sb = reps.select(F.col("rep").alias("rep_b"), F.col("sh").alias("sb"))
-    similar = (candidates.join(sa, "rep_a").join(sb, "rep_b")
-               .select("rep_a", "rep_b",
-                       (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
+    sh = question_shingles(posts).where(F.size("w") >= SHINGLE_WORDS)
+    keyed = cut_lineage(sh.select("id", "w", F.sha2(F.array_join(F.array_sort("sh"), "|"), 256).alias("set_key")))
+    reps = cut_lineage(keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("w", "id").alias("w")))
+    candidates = stored(_sharing_rare_shingles(with_computed(reps, "sh", shingles(F.col("w"))), min_similarity), "candidates")
+    named = candidates.select(F.explode(F.array("rep_a", "rep_b")).alias("rep"))
+    chosen = reps.join(named, "rep", "left_semi")
+    pairs = (candidates.join(chosen.select(F.col("rep").alias("rep_a"), F.col("w").alias("wa")), "rep_a")
+             .join(chosen.select(F.col("rep").alias("rep_b"), F.col("w").alias("wb")), "rep_b"))
+    pairs = with_computed(with_computed(pairs, "sa", shingles(F.col("wa"))), "sb", shingles(F.col("wb")))
+    similar = (pairs.select("rep_a", "rep_b",
+                            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
                .where(F.col("similarity") >= min_similarity))
     return keyed.join(reps.select("set_key", "rep"), "set_key").select("rep", "id"), similar
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import collections
+import random
 
 from agora import jobs
-from agora.operators.text import near_duplicate_questions
+from agora.operators.text import duplicate_question_links, near_duplicate_questions
 from agora.plans.duplicates import merge_duplicate_questions
 from agora.tables import read_table
 
@@ -53,3 +54,15 @@ def test_groups_equal_the_chains_of_similar_pairs(spark, sf001, tmp_out):
     assert got == {i: root(i) for i in parent if root(i) != i} and got
     assert jobs.duplicate_question_merge(spark, sf001, tmp_out).count() == len(got)
     assert read_table(spark, tmp_out, "comments").count() == read_table(spark, sf001, "comments").count()
+
+
+def test_sets_are_shuffled_once_and_as_words(spark, shuffled):
+    """Many questions of words drawn at random, two of them alike, one of them listed twice."""
+    draw = random.Random(5)
+    bodies = [" ".join(f"word{draw.randrange(5000)}" for _ in range(150)) for _ in range(1500)]
+    rows = [(i, 1, None, b) for i, b in enumerate(bodies)] + [(7, 1, None, bodies[7]), (5000, 1, "Title", bodies[7]), (5001, 1, None, "two words"), (5002, 1, None, None)]
+    posts = spark.createDataFrame(rows, "id long, post_type_id int, title string, body string")
+    found = []
+    sent = shuffled(lambda: found.extend(duplicate_question_links(posts).collect()))
+    assert [(r.a, r.b) for r in found] == [(7, 5000)]
+    assert sent < 6_000_000
