forum_anonymous_release: search only texts with an @ for mentions

Symptom: masking mentions costs more CPU time than joining the new user ids.
Evidence: the pattern was tried at each character of every text, though most posts and comments have no @ at all.
Fix: texts without an @ are passed on as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2090 -> 850 s, shuffle 1.08 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.00 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 9875 -> 3362 s, shuffle 6.64 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 18.87 -> 18.87 GB, longest task 100 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1916 -> 722 s, shuffle 1.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.99 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -53,8 +53,11 @@ def released_ids(tables: dict[str, DataFrame], secret: str) -> DataFrame:
 
 
 def without_mentions(text: Column) -> Column:
-    """``text`` with ``@user`` for every run of characters (between white space, < and >) that holds an @."""
-    return F.regexp_replace(text, MENTION, "@user")
+    """``text`` with ``@user`` for every run of characters (between white space, < and >) that holds an @.
+
+    A text without an @ is not searched run by run.
+    """
+    return F.when(text.contains("@"), F.regexp_replace(text, MENTION, "@user")).otherwise(text)
 
 
 def anonymous_release(tables: dict[str, DataFrame], secret: str, out_folder: str) -> DataFrame:

@@ -27,6 +27,11 @@ def test_mentions(spark):
     assert got == {i: masked(t) for i, t in enumerate(texts)}
 
 
+def test_only_texts_with_an_at_sign_are_searched_for_mentions(spark, capsys):
+    spark.createDataFrame([("made up",)], "t string").select(share.without_mentions(share.F.col("t"))).explain()
+    assert "CASE WHEN Contains(t" in capsys.readouterr().out
+
+
 def test_shuffled_numbers_never_meet(spark):
     made = [r.m for r in spark.range(20_000).select(share._shuffled(share.F.col("id"), "k").alias("m")).collect()]
     assert len(set(made)) == len(made) and 0 <= min(made) and max(made) < 1 << 31 and max(made) > 1 << 30
